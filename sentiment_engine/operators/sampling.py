@@ -38,43 +38,42 @@ def bernoulli(df: DataFrame, rate: Column | float, seed: int, salt: str, keys: l
     return df.filter(uniform(seed, salt, *_cols(keys)) < r)
 
 
-def bernoulli_copies(df: DataFrame, rate: Column | float, seed: int, salt: str,
-                     keys: list[str]) -> DataFrame:
-    """Keep each row with probability ``rate`` when rows may be exact copies.
-
-    Rows equal in ``keys`` must be identical copies. Copies cannot be told
-    apart by content, so they are counted (a grouped count that combines
-    map-side, safe for a key holding a large share of the table), and copy i
-    of a key is kept when draw (seed, salt, key, i) falls below the rate.
-    Each copy is thus drawn on its own, with no dependence on partitioning.
-    Keys with more than ``COPY_CHUNK`` copies are split into chunks that are
-    spread over tasks before drawing.
+def number_copies(df: DataFrame, keys: list[str], copy_col: str = "copy_no") -> DataFrame:
+    """Give exact copies distinct numbers 1..c, so (keys, copy_no) is unique.
+
+    Rows equal in ``keys`` must be identical copies. They are counted by a
+    grouping that combines map-side (safe for a key holding a large share of
+    the table) and re-expanded. A key with more than ``COPY_CHUNK`` copies is
+    expanded in chunks that are spread over tasks first, so no single task
+    regenerates a huge group.
     """
-    r = rate if isinstance(rate, Column) else F.lit(float(rate))
     others = [c for c in df.columns if c not in keys]
     grouped = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__copies"),
                                      *[F.first(c).alias(c) for c in others])
-    grouped = grouped.withColumn("__rate", r)
-
-    def kept_between(lo: Column, hi: Column) -> Column:
-        return F.aggregate(
-            F.sequence(lo, hi), F.lit(0),
-            lambda acc, i: acc + F.when(uniform(seed, salt, *_cols(keys), i) < F.col("__rate"), 1)
-            .otherwise(0))
-
-    few = (grouped.filter(F.col("__copies") <= COPY_CHUNK)
-           .withColumn("__kept", kept_between(F.lit(1).cast("long"), F.col("__copies"))))
+    few = grouped.filter(F.col("__copies") <= COPY_CHUNK).withColumn(
+        copy_col, F.explode(F.sequence(F.lit(1).cast("long"), F.col("__copies"))))
     many = (grouped.filter(F.col("__copies") > COPY_CHUNK)
             .withColumn("__chunk", F.explode(F.sequence(
                 F.lit(0).cast("long"), F.floor((F.col("__copies") - 1) / COPY_CHUNK).cast("long"))))
             .repartition(*_cols(keys), F.col("__chunk"))
-            .withColumn("__lo", F.col("__chunk") * COPY_CHUNK + 1)
-            .withColumn("__kept", kept_between(
-                F.col("__lo"), F.least(F.col("__copies"), F.col("__lo") + COPY_CHUNK - 1)))
-            .drop("__chunk", "__lo"))
-    kept = few.unionByName(many).filter(F.col("__kept") > 0)
-    return (kept.withColumn("__copy", F.explode(F.array_repeat(F.lit(0), F.col("__kept"))))
-            .select(*df.columns))
+            .withColumn(copy_col, F.explode(F.sequence(
+                F.col("__chunk") * COPY_CHUNK + 1,
+                F.least(F.col("__copies"), (F.col("__chunk") + 1) * COPY_CHUNK))))
+            .drop("__chunk"))
+    return few.unionByName(many).drop("__copies").select(*df.columns, copy_col)
+
+
+def bernoulli_copies(df: DataFrame, rate: Column | float, seed: int, salt: str,
+                     keys: list[str]) -> DataFrame:
+    """Keep each row with probability ``rate`` when rows may be exact copies.
+
+    Copies cannot be told apart by content, so they are numbered first
+    (``number_copies``) and copy i of a key is kept when the draw for
+    (seed, salt, key, i) falls below the rate: each copy is drawn on its own,
+    independently of partitioning.
+    """
+    numbered = number_copies(df, keys, "__copy_no")
+    return bernoulli(numbered, rate, seed, salt, keys + ["__copy_no"]).drop("__copy_no")
 
 
 def with_draw_rank(df: DataFrame, keys: list[str], seed: int, salt: str,
