@@ -217,7 +217,7 @@ def training_history_dense(spark: SparkSession, folder: str) -> DataFrame:
     path = _out(spark, folder, "dense_lines")
     if not _committed(spark, path):
         train_dense_lines_model(spark, folder)
-    return spark.read.parquet(f"{path}/history")
+    return spark.read.parquet(f"{path}/history").orderBy("pass")
 
 
 # ------------------------------------------------------- sequence on the export
@@ -273,7 +273,7 @@ def train_sequence_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_history_sequence(spark: SparkSession, folder: str) -> DataFrame:
     """Loss and accuracy on training and test lines after each LSTM pass."""
-    return spark.read.parquet(f"{sequence_model_path(spark, folder)}/history")
+    return spark.read.parquet(f"{sequence_model_path(spark, folder)}/history").orderBy("pass")
 
 
 def load_sequence_pipeline(path: str, key_cols: list[str]) -> PipelineModel:
