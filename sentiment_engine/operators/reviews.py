@@ -87,6 +87,20 @@ def latest_versions(df: DataFrame, key: str = "review_id", version: str = "inges
         .select(*df.columns)
 
 
-def usable_latest(df: DataFrame, threshold: float = 3.0) -> DataFrame:
-    """The latest version of each review, kept when usable, with its label."""
-    return label_reviews(latest_versions(df), threshold)
+def usable_latest(df: DataFrame, columns: list[str] | None = None, threshold: float = 3.0) -> DataFrame:
+    """The latest version of each review, kept when usable, with its label.
+
+    Only ``columns`` (plus key, version and rating) travel through the
+    shuffle; unless ``text`` itself is asked for, it is reduced to a flag
+    before the shuffle, so the scan reads and moves no review text.
+    """
+    if columns is None:
+        return label_reviews(latest_versions(df), threshold)
+    cols = list(dict.fromkeys(["review_id", "ingested_at", "rating", *columns]))
+    if "text" in cols:
+        slim, has_text = df.select(*cols), F.col("text").isNotNull()
+    else:
+        slim, has_text = df.select(*cols, F.col("text").isNotNull().alias("__has_text")), F.col("__has_text")
+    latest = latest_versions(slim)
+    kept = latest.filter(has_text & usable_rating("rating"))
+    return with_label(kept, threshold=threshold).drop("__has_text")

@@ -155,7 +155,8 @@ def score_requests_dense(spark: SparkSession, folder: str) -> DataFrame:
 def _scored_latest_reviews(spark: SparkSession, folder: str) -> DataFrame:
     path = dense_reviews_model_path(spark, folder)
     model = PipelineModel.load(f"{path}/model")
-    latest = rv.usable_latest(reviews(spark, folder)).select("review_id", "product_id", "rating", "label", "text")
+    latest = rv.usable_latest(reviews(spark, folder), ["product_id", "text"]) \
+        .select("review_id", "product_id", "rating", "label", "text")
     scored = score_texts_dense(model, latest).drop("text")
     out = _out(spark, folder, "scored_latest_reviews")
     scored.write.mode("overwrite").parquet(out)

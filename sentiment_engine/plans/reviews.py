@@ -163,12 +163,13 @@ def upsert_latest_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 def sentiment_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """Review count, positive share and mean rating per product, latest versions only."""
-    return profiles.sentiment_by_product(rv.usable_latest(reviews(spark, folder)))
+    return profiles.sentiment_by_product(rv.usable_latest(reviews(spark, folder), ["product_id"]))
 
 
 def sentiment_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
     """Positive share per normalised category and UTC month of writing."""
-    return profiles.sentiment_by_category_month(rv.usable_latest(reviews(spark, folder)))
+    return profiles.sentiment_by_category_month(
+        rv.usable_latest(reviews(spark, folder), ["category", "created_at"]))
 
 
 def top_terms_by_class(spark: SparkSession, folder: str) -> DataFrame:
