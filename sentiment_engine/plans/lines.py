@@ -9,7 +9,7 @@ from ..functions.vectors import parse_vector, with_parsed_vector
 from ..operators import lines as ln
 from ..operators import sampling
 from ..operators import vocabulary as vc
-from ..session import folder_key, work_path
+from ..session import folder_key, spread, work_path
 from ..sources.tables import feature_lines, score_requests, text_lines
 
 SEED = 42
@@ -25,7 +25,7 @@ def _out(spark: SparkSession, folder: str, *parts: str) -> str:
 
 def clean_feature_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Usable feature lines with label and 1,000 weights placed by index."""
-    return ln.clean_feature_lines(feature_lines(spark, folder))
+    return ln.clean_feature_lines(spread(feature_lines(spark, folder)))
 
 
 def feature_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +49,7 @@ def text_line_rejects(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """Every line's vector text as 1,000 numbers by index, or null."""
-    return with_parsed_vector(feature_lines(spark, folder), "features", "features", 1000, "indexed") \
+    return with_parsed_vector(spread(feature_lines(spark, folder)), "features", "features", 1000, "indexed") \
         .select("line_no", "features")
 
 
@@ -59,7 +59,7 @@ def parse_feature_vectors_packed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _kept_text_words(spark: SparkSession, folder: str) -> DataFrame:
-    return ln.with_line_words(ln.clean_text_lines(text_lines(spark, folder)))
+    return ln.with_line_words(spread(ln.clean_text_lines(text_lines(spark, folder))))
 
 
 def word_counts(spark: SparkSession, folder: str) -> DataFrame:

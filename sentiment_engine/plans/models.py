@@ -22,7 +22,7 @@ from ..operators import lines as ln
 from ..operators import metrics as m
 from ..operators import reviews as rv
 from ..operators import sampling
-from ..session import folder_key, work_path
+from ..session import folder_key, spread, work_path
 from ..sources.tables import feature_lines, reviews, score_requests, text_lines
 from .lines import prepared_dense_rows, prepared_sequence_rows
 
@@ -77,7 +77,7 @@ def _log_confusion(scored: DataFrame, name: str) -> DataFrame:
 
 
 def _usable_review_rows(spark: SparkSession, folder: str) -> DataFrame:
-    kept = rv.label_reviews(reviews(spark, folder))
+    kept = spread(rv.label_reviews(reviews(spark, folder)))
     return sampling.number_copies(kept, ["review_id", "ingested_at"])
 
 

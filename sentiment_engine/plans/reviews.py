@@ -19,7 +19,7 @@ from ..operators import features as feat
 from ..operators import profiles
 from ..operators import reviews as rv
 from ..operators import sampling
-from ..session import folder_key, work_path
+from ..session import folder_key, spread, work_path
 from ..sources import exports
 from ..sources.tables import REVIEWS_SCHEMA, describe_schema, reviews, score_requests
 
@@ -40,28 +40,28 @@ def clean_review_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def tokenize_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned text split at every whitespace character (TF-IDF path)."""
-    return reviews(spark, folder).select("review_id", "ingested_at", tokenize(clean_text("text")).alias("tokens"))
+    return spread(reviews(spark, folder)).select("review_id", "ingested_at", tokenize(clean_text("text")).alias("tokens"))
 
 
 def split_review_words(spark: SparkSession, folder: str) -> DataFrame:
     """Cleaned text split at whitespace runs (sequence path and scoring tools)."""
-    return reviews(spark, folder).select("review_id", "ingested_at", split_words(clean_text("text")).alias("words"))
+    return spread(reviews(spark, folder)).select("review_id", "ingested_at", split_words(clean_text("text")).alias("words"))
 
 
 def remove_stop_words_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens without the default English stop words."""
-    return reviews(spark, folder).select(
+    return spread(reviews(spark, folder)).select(
         "review_id", "ingested_at", remove_stop_words(tokenize(clean_text("text"))).alias("filtered"))
 
 
 def remove_custom_stop_words_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Words without the scoring tool's 14 stop words."""
-    return reviews(spark, folder).select(
+    return spread(reviews(spark, folder)).select(
         "review_id", "ingested_at", remove_scoring_stop_words(split_words(clean_text("text"))).alias("filtered"))
 
 
 def _kept_with_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    return rv.with_text_features(rv.label_reviews(reviews(spark, folder)))
+    return rv.with_text_features(spread(rv.label_reviews(reviews(spark, folder))))
 
 
 def hashed_term_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -184,14 +184,14 @@ def hash_bucket_load(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate quantiles of review length in words, and the share over 100."""
-    kept = rv.label_reviews(reviews(spark, folder))
+    kept = spread(rv.label_reviews(reviews(spark, folder)))
     lengths = kept.select(F.size(split_words(clean_text("text"))).alias("words"))
     return profiles.length_quantiles(lengths, "words")
 
 
 def approx_distinct_words(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated count of distinct cleaned words, with the exact row count."""
-    words = reviews(spark, folder).filter(F.col("text").isNotNull()).select(
+    words = spread(reviews(spark, folder).filter(F.col("text").isNotNull())).select(
         split_words(clean_text("text")).alias("words"))
     return profiles.approx_distinct_words(words, "words")
 
@@ -203,7 +203,7 @@ def approx_frequent_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_review_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Normalised texts used by at least two distinct reviews."""
-    return profiles.duplicate_texts(reviews(spark, folder))
+    return profiles.duplicate_texts(spread(reviews(spark, folder)))
 
 
 def late_review_profile(spark: SparkSession, folder: str) -> DataFrame:

@@ -70,3 +70,14 @@ def folder_key(folder: str) -> str:
 
     norm = os.path.normpath(folder)
     return os.path.basename(norm) + "-" + hashlib.sha1(norm.encode()).hexdigest()[:10]
+
+
+def spread(df):
+    """Spread an input with fewer splits than the cluster's cores before heavy row work.
+
+    A table stored as one large row group scans as a single partition, which
+    would run all text processing in one task. Inputs that already have
+    enough splits are returned untouched, so large tables pay no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
