@@ -32,9 +32,10 @@ SEED = 42
 BUCKETS = 1000
 TEST_SHARE = 0.2
 # Passes over the data. The export-trained dense net keeps the reference
-# trainer's 60; the review-trained one, with far more rows per pass, uses 10.
+# trainer's 60; the review-trained one, with far more rows per pass, uses 4,
+# within the 3 to 5 epochs the reference's notes give.
 DENSE_PASSES_LINES = 60
-DENSE_PASSES_REVIEWS = 10
+DENSE_PASSES_REVIEWS = 4
 SEQUENCE_PASSES = 3
 BATCH = 64
 DENSE_LR = 0.001
