@@ -31,9 +31,8 @@ log = logging.getLogger(__name__)
 SEED = 42
 BUCKETS = 1000
 TEST_SHARE = 0.2
-# Passes over the data. The export-trained dense net keeps the reference
-# trainer's 60; the review-trained one, with far more rows per pass, uses 4,
-# within the 3 to 5 epochs the reference's notes give.
+# Passes over the data. The export-trained dense net runs 60; the
+# review-trained one, with far more rows per pass, runs 4.
 DENSE_PASSES_LINES = 60
 DENSE_PASSES_REVIEWS = 4
 SEQUENCE_PASSES = 3

@@ -39,6 +39,7 @@ def test_format_then_parse_round_trip(spark):
 
 
 def test_feature_line_rejects_cover_every_line(spark):
+    # Export lines made up for the test, broken on purpose.
     rows = [(1, "features", "label"), (2, "(1000,[1],[1.0])", "1"), (3, "(1000,[1],[1.0])", None),
             (4, "(1000,[1],[1.0])", "0.5"), (5, None, "1"), (6, "junk", "0"), (7, "[0.1,0.2]", " 0 ")]
     df = spark.createDataFrame(rows, "line_no long, features string, label string")
@@ -50,6 +51,7 @@ def test_feature_line_rejects_cover_every_line(spark):
 
 
 def test_text_line_rejects_cover_every_line(spark):
+    # Export lines made up for the test, broken on purpose.
     rows = [(1, "text", "label"), (2, "good lamp", "1.0"), (3, None, "1"), (4, "x", None), (5, "y", "abc"),
             (6, "", "0"), (7, "a\nb", "1.00"), (8, "z", "0.7")]
     df = spark.createDataFrame(rows, "line_no long, text string, label string")

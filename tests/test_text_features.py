@@ -9,6 +9,7 @@ from sentiment_engine.functions.text import clean_text, normalised_text, split_w
 from sentiment_engine.operators import features as feat
 from sentiment_engine.operators import reviews as rv
 
+# Review texts and ratings made up for the test, including odd rows.
 ROWS = [
     (1, "Not good!", 1.0),
     (2, "Don't buy - 2 broke.", 2.0),

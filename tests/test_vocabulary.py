@@ -5,6 +5,7 @@ from sentiment_engine.operators import vocabulary as vc
 
 
 def lines_df(spark):
+    # Cleaned lines made up for the test.
     rows = [(1, "slow lamp fine"), (2, "fine lamp fine"), (3, "cord slow plug cord fine"), (4, ""), (5, None)]
     return ln.with_line_words(spark.createDataFrame(rows, "line_no long, text string"))
 
