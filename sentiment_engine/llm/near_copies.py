@@ -8,9 +8,11 @@ are dismissed by their points alone.
 1. Every set is listed under its rarest n-grams: as many as two linked sets
    cannot avoid sharing one of. (Rarity only orders the n-grams; any order
    gives right results.)
-2. Within each list, points are compared with a growing set of leaders. Two
-   sets that link always end up joined through a leader, and a crowd of near
-   copies needs only one.
+2. Within each list, sets are compared with a growing number of leaders by
+   their smallest member in each of 64 ranges of hashes. A member in which two
+   sets differ changes one range at most, so linked sets differ in few. Two
+   sets that link end up joined through a leader, and a crowd of near copies
+   needs only a few leaders.
 3. Sets joined this way form small clusters. A cluster's points are searched
    as a tree of boxes, and surviving pairs are verified on the sets
    themselves. Large clusters are cut into parts that are compared pairwise.
@@ -33,8 +35,9 @@ from sentiment_engine.session import ensure_checkpoint_dir
 
 GROUPS = 64  # coordinates of a point
 LEAF = 64  # points under one box
-RARITY_BUCKETS = 1 << 16  # counters that order n-grams by rarity; the only data sent to all tasks
-PART_VOLUME = 1_000_000  # n-grams of a cluster that one task may hold for each side of a comparison
+RARITY_BUCKETS = 1 << 16  # counters that order n-grams by rarity
+FILTER_BITS = 50_000_017  # rows that a filter sent to all tasks tells apart, in 6 MB; with more rows it lets more through
+PART_VOLUME = 2_000_000  # n-grams of a cluster that one task may hold for each side of a comparison
 
 
 def ngram_sets(texts: pa.Array, n: int) -> Iterator[np.ndarray]:
@@ -69,37 +72,53 @@ def difference_limit(size_a, size_b, percent: int):
     return (100 - percent) * (size_a + size_b) // (100 + percent)
 
 
+RANGES = np.arange(64, dtype=np.uint64) << np.uint64(58)
+
+
+def minima_of(grams: np.ndarray) -> bytes:
+    """One byte of the smallest member in each of 64 equal ranges; 0 for an empty range."""
+    at = np.append(np.searchsorted(grams, RANGES), len(grams))
+    found = at[1:] > at[:-1]
+    out = np.zeros(64, np.uint8)
+    out[found] = (grams[at[:-1][found]] >> np.uint64(30)).astype(np.uint8)
+    return out.tobytes()
+
+
+def shared_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop n-grams listed for one set only; rows come sorted by n-gram. A batch's first and last rows stay."""
+    for batch in batches:
+        grams = batch["gram"].to_numpy()
+        same = np.concatenate([[True], grams[1:] == grams[:-1], [True]])
+        yield batch.filter(pa.array(same[1:] | same[:-1]))
+
+
 def leader_edges(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Join the points under each n-gram through leaders; rows come sorted by n-gram.
+    """Join the sets under each n-gram through leaders; rows come sorted by n-gram.
 
-    A point becomes a leader unless one is within its own limit, and is joined
-    to every leader within twice that. If x and y link, y's leader is thus in
-    reach of x, so both are joined.
+    Linked sets differ in at most ``limit`` ranges: no more than the members
+    in which they differ, and in large sets no more than their share of the
+    ranges plus a margin of over five standard deviations. A set becomes a
+    leader unless one is within half of that, and is joined to every leader
+    within one and a half. If x and y link, y's leader is thus in reach of x.
     """
-    gram, leaders, names, sizes, used = None, np.zeros((16, GROUPS), np.int32), [0] * 16, np.zeros(16, np.int64), 0
+    share = 64 * (100 - percent) // 100 + 16
+    gram, used, names, leaders = None, 0, [0] * 16, np.zeros((16, 64), np.uint8)
     for batch in batches:
-        grams = batch["gram"].to_numpy()
-        alone = np.ones(len(grams), bool)
-        alone[1:] &= grams[1:] != grams[:-1]
-        alone[:-1] &= grams[1:] != grams[:-1]
-        alone[[0, -1]] = False  # their list may go on in the next batch
-        rows = np.flatnonzero(~alone)
-        nodes, size = batch["node"].to_numpy()[rows], batch["size"].to_numpy()[rows].astype(np.int64)
-        points = np.frombuffer(b"".join(batch["point"].take(pa.array(rows)).to_pylist()), np.int32).reshape(-1, GROUPS)
+        grams, nodes, sizes = (batch[c].to_pylist() for c in ("gram", "node", "size"))
+        minima = np.frombuffer(b"".join(batch["minima"].to_pylist()), np.uint8).reshape(-1, 64)
         found = set()
-        for g, node, n, point in zip(grams[rows], nodes, size, points):
+        for g, node, n, own in zip(grams, nodes, sizes, minima):
             if g != gram:
                 gram, used = g, 0
-            # The bound holds for any partner's size, as partners are at most 100 / percent times as large.
-            limit = difference_limit(n, n * 100 // percent, percent)
-            apart = np.abs(leaders[:used] - point).sum(1)
-            for i in np.flatnonzero(apart <= 2 * np.maximum(limit, sizes[:used])):
-                if names[i] != node:
-                    found.add((int(node), int(names[i])))
-            if not (apart <= limit).any():
+            # A partner is at most 100 / percent times as large.
+            limit = min(share, difference_limit(n, n * 100 // percent, percent))
+            if used:
+                apart = (leaders[:used] != own).sum(1)
+                found.update((node, names[i]) for i in np.flatnonzero(apart <= limit + limit // 2 + 1))
+            if not used or apart.min() > limit // 2:
                 if used == len(names):
-                    leaders, names, sizes = np.vstack([leaders, leaders]), names * 2, np.concatenate([sizes, sizes])
-                leaders[used], names[used], sizes[used] = point, node, limit
+                    leaders, names = np.vstack([leaders, leaders]), names * 2
+                leaders[used], names[used] = own, node
                 used += 1
         if found:
             a, b = zip(*found)
@@ -162,14 +181,15 @@ def link_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
                 rarity += np.bincount((np.concatenate(sets) & np.uint64(RARITY_BUCKETS - 1)).astype(np.int64), minlength=RARITY_BUCKETS)
             yield pa.RecordBatch.from_arrays([
                 batch["row"], batch["doc_id"].cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([key_of(s) for s in sets], pa.int64()), pa.nulls(len(sets), pa.int64())],
-                ["row", "doc_id", "n_shingles", "node", "bucket"])
+                pa.array([key_of(s) for s in sets], pa.int64()), pa.array([minima_of(s) for s in sets], pa.binary()),
+                pa.nulls(len(sets), pa.int64())], names)
         used = np.flatnonzero(rarity)
         yield pa.RecordBatch.from_arrays([
             pa.nulls(len(used), pa.int64()), pa.nulls(len(used), pa.int64()), pa.array(rarity[used]),
-            pa.nulls(len(used), pa.int64()), pa.array(used, pa.int64())], ["row", "doc_id", "n_shingles", "node", "bucket"])
+            pa.nulls(len(used), pa.int64()), pa.nulls(len(used), pa.binary()), pa.array(used, pa.int64())], names)
 
-    table = rows.mapInArrow(describe, "row long, doc_id long, n_shingles long, node long, bucket long").checkpoint()
+    names = ["row", "doc_id", "n_shingles", "node", "minima", "bucket"]
+    table = rows.mapInArrow(describe, "row long, doc_id long, n_shingles long, node long, minima binary, bucket long").checkpoint()
     members = table.filter("bucket is null").drop("bucket")
     rarity = np.zeros(RARITY_BUCKETS, np.int64)
     for r in table.filter("bucket is not null").groupBy("bucket").agg(F.sum("n_shingles").alias("n")).collect():
@@ -180,38 +200,42 @@ def link_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         for batch in small_batches(batches):
             # Copies within the batch are listed once.
             sets = {key_of(s): s for s in ngram_sets(batch["text"], n) if len(s)}
-            grams, nodes, sizes, points = [], [], [], []
+            grams, nodes = [], []
             for node, grams_ in sets.items():
                 size = len(grams_)
-                listed = size - -(-size * percent // 100) + 1
                 weight = shared_rarity.value[(grams_ & np.uint64(RARITY_BUCKETS - 1)).astype(np.int64)]
-                grams.append(grams_[np.lexsort([grams_, weight])[:listed]])
-                nodes.append(np.full(listed, node))
-                sizes.append(np.full(listed, size, np.int32))
-                points += [point_of(grams_).tobytes()] * listed
+                grams.append(grams_[np.lexsort([grams_, weight])[:size - -(-size * percent // 100) + 1]])
+                nodes.append(np.full(len(grams[-1]), node))
             if grams:
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(np.concatenate(grams).view(np.int64)), pa.array(np.concatenate(nodes)),
-                    pa.array(np.concatenate(sizes)), pa.array(points, pa.binary())], ["gram", "node", "size", "point"])
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(grams).view(np.int64)), pa.array(np.concatenate(nodes))], ["gram", "node"])
 
-    listed = rows.mapInArrow(list_rarest, "gram long, node long, size int, point binary")
-    joined = (listed.repartition("gram").sortWithinPartitions("gram", "node")
+    minima = members.groupBy("node").agg(F.first("n_shingles").alias("size"), F.first("minima").alias("minima"))
+    shared = (rows.mapInArrow(list_rarest, "gram long, node long").repartition("gram").sortWithinPartitions("gram")
+              .mapInArrow(shared_rows, "gram long, node long"))
+    joined = (shared.join(minima, "node").repartition("gram").sortWithinPartitions("gram", "node")
               .mapInArrow(lambda batches: leader_edges(batches, percent), "a long, b long"))
     clusters = connected_components(joined).withColumnRenamed("component", "cluster")
 
     # One document per distinct set of a cluster, with its n-grams.
     wanted = members.join(clusters, "node").groupBy("cluster", "node").agg(F.min("row").alias("row"), F.first("n_shingles").alias("size"))
 
+    wanted = wanted.checkpoint()
+    bit = F.col("row") % FILTER_BITS + 1
+    bits = np.zeros((FILTER_BITS // 32768 + 1, 4096), np.uint8)
+    for r in wanted.groupBy(F.bitmap_bucket_number(bit).alias("n")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toLocalIterator():
+        bits[r["n"] - 1] = np.frombuffer(r["bits"], np.uint8)
+    likely = spark.sparkContext.broadcast(bits.ravel())
+
     def read_sets(batches):
-        for batch in small_batches(batches):
-            yield pa.RecordBatch.from_arrays([batch["cluster"], batch["node"], pa.array(
-                [s.tobytes() for s in ngram_sets(batch["text"], n)], pa.binary())], ["cluster", "node", "grams"])
+        for batch in batches:
+            at = batch["row"].to_numpy() % FILTER_BITS
+            for part in small_batches([batch.filter(pa.array((likely.value[at >> 3] >> (at & 7)) & 1 == 1))]):
+                yield pa.RecordBatch.from_arrays([part["row"], pa.array([s.tobytes() for s in ngram_sets(part["text"], n)], pa.binary())], ["row", "grams"])
 
     volume = wanted.groupBy("cluster").agg(F.ceil(F.sum("size") / PART_VOLUME).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("node"), "parts").cast("int")
-    sets = (rows.join(wanted.drop("size"), "row").select("cluster", "node", "text")
-            .mapInArrow(read_sets, "cluster long, node long, grams binary")
-            .join(volume, "cluster").withColumn("part", part)
+    sets = (rows.select("row", "text").mapInArrow(read_sets, "row long, grams binary")
+            .join(wanted.drop("size"), "row").join(volume, "cluster").withColumn("part", part)
             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
             .select("cluster", "node", "grams", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high")))
 
