@@ -98,11 +98,14 @@ def leader_edges(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
     Linked sets differ in at most ``limit`` ranges: no more than the members
     in which they differ, and in large sets no more than their share of the
     ranges plus a margin of over five standard deviations. A set becomes a
-    leader unless one is within half of that, and is joined to every leader
-    within one and a half. If x and y link, y's leader is thus in reach of x.
+    leader unless one is within half of that, and every leader within one and
+    a half is in its reach. If x and y link, y's leader is thus in reach of x.
+    Leaders joined before count as one, so an n-gram with m sets yields fewer
+    than 2 m edges.
     """
     share = 64 * (100 - percent) // 100 + 16
     gram, used, names, leaders = None, 0, [0] * 16, np.zeros((16, 64), np.uint8)
+    joined = np.zeros(16, np.int64)  # the first leader that each leader is joined to
     for batch in batches:
         grams, nodes, sizes = (batch[c].to_pylist() for c in ("gram", "node", "size"))
         minima = np.frombuffer(b"".join(batch["minima"].to_pylist()), np.uint8).reshape(-1, 64)
@@ -114,11 +117,14 @@ def leader_edges(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa
             limit = min(share, difference_limit(n, n * 100 // percent, percent))
             if used:
                 apart = (leaders[:used] != own).sum(1)
-                found.update((node, names[i]) for i in np.flatnonzero(apart <= limit + limit // 2 + 1))
+                reached = np.unique(joined[:used][apart <= limit + limit // 2 + 1])
+                found.update((node, names[i]) for i in reached.tolist())
+                if len(reached) > 1:
+                    joined[:used][np.isin(joined[:used], reached)] = reached[0]
             if not used or apart.min() > limit // 2:
                 if used == len(names):
-                    leaders, names = np.vstack([leaders, leaders]), names * 2
-                leaders[used], names[used] = own, node
+                    leaders, names, joined = np.vstack([leaders, leaders]), names * 2, np.concatenate([joined, joined])
+                leaders[used], names[used], joined[used] = own, node, reached[0] if used and len(reached) else used
                 used += 1
         if found:
             a, b = zip(*found)
