@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.dates import utc_month
 from ..functions.hashing import DEFAULT_BUCKETS, with_word_bucket
 
 
@@ -23,7 +24,7 @@ def sentiment_by_product(labelled: DataFrame) -> DataFrame:
 
 def sentiment_by_category_month(labelled: DataFrame) -> DataFrame:
     category = F.lower(F.trim(F.col("category")))
-    month = F.date_format(F.col("created_at"), "yyyy-MM")
+    month = utc_month("created_at")
     return (labelled.groupBy(category.alias("category"), month.alias("month"))
             .agg(F.count(F.lit(1)).alias("reviews"), F.sum("label").cast("long").alias("positive"))
             .withColumn("positive_share", F.col("positive") / F.col("reviews")))
@@ -144,7 +145,7 @@ def late_profile(reviews: DataFrame) -> DataFrame:
     delay_s = F.unix_micros(F.col("ingested_at")) - F.unix_micros(F.col("created_at"))
     hours = delay_s / F.lit(3_600_000_000.0)
     return (distinct.withColumn("__h", hours)
-            .groupBy(F.date_format("created_at", "yyyy-MM").alias("month"))
+            .groupBy(utc_month("created_at").alias("month"))
             .agg(F.count(F.lit(1)).alias("rows"),
                  F.sum((F.col("__h") > 48).cast("long")).alias("late_2d"),
                  F.sum((F.col("__h") > 24 * 30).cast("long")).alias("late_30d"),

@@ -169,8 +169,3 @@ def balance_classes(df: DataFrame, keys: list[str], label_col: str = "label", an
     picked = (draws.join(pool, draws["__pick"] == pool["__pool_rank"])
               .drop("__pick", "__pool_rank"))
     return kept.unionByName(picked.select(*kept.columns))
-
-
-def ceil_share(share: float, n: int) -> int:
-    """``ceil(share * n)`` as the split uses it."""
-    return math.ceil(share * n)

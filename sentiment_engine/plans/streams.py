@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .. import __version__
 from ..session import folder_key, work_path
-from ..sources.tables import REVIEWS_SCHEMA, SCORE_REQUESTS_SCHEMA
+from ..sources.tables import REVIEWS_SCHEMA, SCORE_REQUESTS_SCHEMA, table_path
 from ..streaming import jobs
 from .models import load_sequence_pipeline, sequence_model_path
 
@@ -22,7 +22,7 @@ def _out(spark: SparkSession, folder: str, *parts: str) -> str:
 
 def ingest_reviews_incremental(spark: SparkSession, folder: str) -> DataFrame:
     """Labelled, cleaned review rows appended as review files arrive."""
-    stream = jobs.read_stream(spark, folder, REVIEWS_SCHEMA, "product_reviews.parquet")
+    stream = jobs.read_table_stream(spark, table_path(folder, "product_reviews"), REVIEWS_SCHEMA)
     table, quarantine = _out(spark, folder, "ingested_reviews"), _out(spark, folder, "ingest_quarantine")
     jobs.ingest_reviews(stream, table, quarantine, _out(spark, folder, "ingest_checkpoint"))
     return jobs.read_batches(spark, table).select("review_id", "ingested_at", "label", "clean_text")
@@ -30,16 +30,16 @@ def ingest_reviews_incremental(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_daily_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     """Running daily positive and negative counts, late arrivals apart."""
-    stream = jobs.read_stream(spark, folder, REVIEWS_SCHEMA, "product_reviews.parquet")
+    stream = jobs.read_table_stream(spark, table_path(folder, "product_reviews"), REVIEWS_SCHEMA)
     table = _out(spark, folder, "daily_sentiment")
-    jobs.write_daily_counts(jobs.daily_sentiment_counts(stream), table, _out(spark, folder, "daily_checkpoint"))
-    return jobs.latest_snapshot(spark, table).select("day", "reviews", "positive", "late_rows")
+    jobs.count_daily_sentiment(stream, table, _out(spark, folder, "daily_keys"), _out(spark, folder, "daily_checkpoint"))
+    return jobs.daily_totals(spark, table).select("day", "reviews", "positive", "late_rows")
 
 
 def stream_score_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Requests scored exactly once, as they arrive, by the saved sequence pipeline."""
     model = load_sequence_pipeline(f"{sequence_model_path(spark, folder)}/model", ["request_id"])
-    stream = jobs.read_stream(spark, folder, SCORE_REQUESTS_SCHEMA, "score_requests.parquet")
+    stream = jobs.read_table_stream(spark, table_path(folder, "score_requests"), SCORE_REQUESTS_SCHEMA)
     table = _out(spark, folder, "scored_request_stream")
     jobs.score_stream(stream, model, table, _out(spark, folder, "score_checkpoint"))
     return jobs.read_batches(spark, table).select("request_id", "received_at", "score", "prediction", "sentiment")

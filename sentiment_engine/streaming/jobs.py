@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.dates import utc_day
 from ..functions.labels import sentiment_name, threshold_score, usable_rating
 from ..functions.text import clean_text
 from ..operators import reviews as rv
@@ -33,6 +34,16 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType, file_glo
     return reader.parquet(folder)
 
 
+def read_table_stream(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A stream over a stored table, which may be one file or a folder of files."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(where).isDirectory():
+        return read_stream(spark, path, schema)
+    folder, _, name = path.rpartition("/")
+    return read_stream(spark, folder, schema, name)
+
+
 def _run(stream_writer, checkpoint: str, available_now: bool = True):
     writer = stream_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -70,49 +81,43 @@ def ingest_reviews(stream: DataFrame, table: str, quarantine: str, checkpoint: s
     return _run(stream.writeStream.foreachBatch(write_batch), checkpoint, available_now)
 
 
-def daily_sentiment_counts(stream: DataFrame, dedupe_delay: str = "7 days") -> DataFrame:
-    """Running per-day counts of positive and negative reviews, late rows apart.
+def count_daily_sentiment(stream: DataFrame, table: str, keys: str, checkpoint: str, available_now: bool = True):
+    """Count positive and negative reviews per UTC day of writing, each (review_id, ingested_at) once.
 
-    Replays share (review_id, ingested_at) and are dropped by a streaming
-    de-duplication whose state expires once the ingestion-time watermark has
-    passed; rows arrive in ingestion order, so the delay only has to cover
-    files written out of order. Usable rows ingested more than 48 hours after
-    being written count as ``late_rows`` of their day instead of in
+    However late a file arrives, its rows count. Every batch stores its new
+    keys by day of ingestion and its own counts; ``daily_totals`` adds the
+    counts up. A batch compares its rows with the keys that earlier batches
+    stored for the same days only, so the work follows the batch's size, and a
+    replayed batch replaces what it wrote before. Usable rows ingested more
+    than 48 hours after being written count as ``late_rows`` instead of in
     ``reviews`` and ``positive``.
     """
-    distinct = (stream.withWatermark("ingested_at", dedupe_delay)
-                .dropDuplicates(["review_id", "ingested_at"]))
-    usable = distinct.filter(F.col("text").isNotNull() & usable_rating("rating"))
-    late = (F.unix_micros("ingested_at") - F.unix_micros("created_at")) > F.lit(LATE_HOURS * 3_600_000_000)
-    positive = F.col("rating") >= 3
-    return (usable.groupBy(F.to_date("created_at").alias("day"))
-            .agg(F.count(F.when(~late, 1)).alias("reviews"),
-                 F.count(F.when(~late & positive, 1)).alias("positive"),
-                 F.count(F.when(late, 1)).alias("late_rows")))
-
-
-def write_daily_counts(counts: DataFrame, table: str, checkpoint: str, available_now: bool = True):
-    """Keep the daily counts table current: each batch rewrites it whole.
-
-    The aggregate runs in complete mode, so every batch carries all days (a
-    bounded set: one row per calendar day); the batch's snapshot is written
-    to its own folder and readers take the newest one.
-    """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(_batch_dir(table, batch_id))
+        spark = batch.sparkSession
+        rows = (batch.select("review_id", "ingested_at", "created_at", "text", "rating")
+                .withColumn("ingest_day", utc_day("ingested_at")).dropDuplicates(["review_id", "ingested_at"]))
+        if batch_id:
+            first, last = rows.agg(F.min("ingest_day"), F.max("ingest_day")).first()
+            seen = (spark.read.schema("review_id long, ingested_at timestamp, batch_id long, ingest_day date")
+                    .option("basePath", keys).parquet(keys)
+                    .filter((F.col("batch_id") < batch_id) & F.col("ingest_day").between(first, last)))
+            rows = rows.join(seen.drop("batch_id"), ["review_id", "ingested_at", "ingest_day"], "left_anti")
+        rows.persist()
+        rows.select("review_id", "ingested_at", "ingest_day").write.mode("overwrite").partitionBy("ingest_day").parquet(_batch_dir(keys, batch_id))
+        late = (F.unix_micros("ingested_at") - F.unix_micros("created_at")) > F.lit(LATE_HOURS * 3_600_000_000)
+        counts = (rows.filter(F.col("text").isNotNull() & usable_rating("rating")).groupBy(utc_day("created_at").alias("day"))
+                  .agg(F.count(F.when(~late, 1)).alias("reviews"),
+                       F.count(F.when(~late & (F.col("rating") >= 3), 1)).alias("positive"),
+                       F.count(F.when(late, 1)).alias("late_rows")))
+        counts.write.mode("overwrite").parquet(_batch_dir(table, batch_id))
+        rows.unpersist()
 
-    return _run(counts.writeStream.outputMode("complete").foreachBatch(write_batch), checkpoint, available_now)
+    return _run(stream.writeStream.foreachBatch(write_batch), checkpoint, available_now)
 
 
-def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The newest per-batch snapshot written by ``write_daily_counts``."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(root)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = [s.getPath().getName() for s in fs.listStatus(path)
-            if s.getPath().getName().startswith("batch_id=")
-            and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
-    return spark.read.parquet(f"{root.rstrip('/')}/{max(done)}")
+def daily_totals(spark: SparkSession, table: str) -> DataFrame:
+    """Counts per day over all batches that ``count_daily_sentiment`` has written."""
+    return read_batches(spark, table).groupBy("day").agg(*[F.sum(c).alias(c) for c in ("reviews", "positive", "late_rows")])
 
 
 def score_stream(stream: DataFrame, model: PipelineModel, table: str, checkpoint: str,

@@ -47,17 +47,35 @@ def test_ingest_resumes_after_stop(spark, data_dir):
     assert jobs.read_batches(spark, quarantine).count() == rv.quarantined(reviews(spark, folder)).count()
 
 
-def test_daily_counts_do_not_double_count_replays(spark, data_dir):
-    base = tempfile.mkdtemp(prefix="daily-")
-    folder = f"{data_dir}/odd"
-    stream = jobs.read_stream(spark, folder, REVIEWS_SCHEMA, "product_reviews.parquet")
-    jobs.write_daily_counts(jobs.daily_sentiment_counts(stream), f"{base}/t", f"{base}/c")
-    got = jobs.latest_snapshot(spark, f"{base}/t")
-    batch = reviews(spark, folder).dropDuplicates(["review_id", "ingested_at"])
-    usable = rv.drop_missing(batch)
+def _daily_expected(rows):
+    usable = rv.drop_missing(rows.dropDuplicates(["review_id", "ingested_at"]))
     late = (F.unix_micros("ingested_at") - F.unix_micros("created_at")) > 48 * 3_600_000_000
-    expected = usable.groupBy(F.to_date("created_at").alias("day")).agg(
+    return usable.groupBy(F.to_date("created_at").alias("day")).agg(
         F.count(F.when(~late, 1)).alias("reviews"),
         F.count(F.when(~late & (F.col("rating") >= 3), 1)).alias("positive"),
         F.count(F.when(late, 1)).alias("late_rows"))
+
+
+def test_daily_counts_take_every_row_once(spark, data_dir):
+    """A folder table whose oldest file arrives last, with a restart in between and a replayed file."""
+    base = tempfile.mkdtemp(prefix="daily-")
+    folder = f"{data_dir}/odd"
+    landing = f"{base}/landing"
+    os.makedirs(landing)
+    parts = _split_into_files(spark, folder, base, 3)
+    for step, names in enumerate([[2, 1], [0, 2]]):
+        for p in names:
+            for name in os.listdir(parts[p]):
+                if name.endswith(".parquet"):
+                    os.link(f"{parts[p]}/{name}", f"{landing}/{step}{p}-{name}")
+        stream = jobs.read_table_stream(spark, landing, REVIEWS_SCHEMA)
+        jobs.count_daily_sentiment(stream, f"{base}/t", f"{base}/k", f"{base}/c")
+    got, expected = jobs.daily_totals(spark, f"{base}/t"), _daily_expected(reviews(spark, folder))
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_a_table_stored_as_one_file_streams(spark, data_dir):
+    base = tempfile.mkdtemp(prefix="file-")
+    stream = jobs.read_table_stream(spark, f"{data_dir}/sf0.001/product_reviews.parquet", REVIEWS_SCHEMA)
+    jobs.ingest_reviews(stream, f"{base}/t", f"{base}/q", f"{base}/c")
+    assert jobs.read_batches(spark, f"{base}/t").count() == rv.label_reviews(reviews(spark, f"{data_dir}/sf0.001")).count()
