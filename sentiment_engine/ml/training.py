@@ -27,7 +27,7 @@ from ..session import ensure_checkpoint_dir
 from . import nets
 
 ROWS_PER_SHARD = 25_000
-MAX_SHARDS = 64
+SLICE_BYTES = 1 << 16  # weights are averaged in slices of this size
 
 
 @dataclass(frozen=True)
@@ -92,7 +92,7 @@ def _prepare(df: DataFrame, x_col: str, y_col: str, key: list[Column], shards: i
     order = draw_hash(seed, "order", *key)
     rows = df.select(F.col(x_col).alias("x"), F.col(y_col).cast("double").alias("y"),
                      shard.alias("shard"), order.alias("order"))
-    return rows.repartition(shards, "shard").sortWithinPartitions("shard", "order")
+    return rows.repartitionById(shards, "shard").sortWithinPartitions("shard", "order")
 
 
 def _segments(pdf: pd.DataFrame):
@@ -194,6 +194,21 @@ def evaluate(spec: NetSpec, weights: np.ndarray, df: DataFrame, x_col: str, y_co
     return n, (float(rows[1]) / n if n else float("nan")), (float(rows[2]) / n if n else float("nan"))
 
 
+def _average(trained: DataFrame, slices: int) -> DataFrame:
+    """Mean of the shards' weights by rows, taken on the executors slice by slice, so one set reaches the driver."""
+    parts = trained.select("shard", "n", "steps", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"), "blob").select(
+        "shard", "n", "steps", "slice", F.expr(f"substring(blob, slice * {SLICE_BYTES} + 1, {SLICE_BYTES})").alias("blob"))
+
+    def mean(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.sort_values("shard")  # sums of floats depend on their order
+        share = (group["n"] / group["n"].sum()).to_numpy()
+        total = sum(s * np.frombuffer(b, dtype=np.float32).astype(np.float64) for s, b in zip(share, group["blob"]))
+        return pd.DataFrame({"slice": group["slice"].iloc[:1], "steps": [float((share * group["steps"]).sum())],
+                             "blob": [total.astype(np.float32).tobytes()]})
+
+    return parts.groupBy("slice").applyInPandas(mean, "slice int, steps double, blob binary")
+
+
 def fit_by_averaging(df: DataFrame, spec: NetSpec, x_col: str, y_col: str, key: list[str],
                      passes: int, batch: int = 64, lr: float = 0.001, seed: int = 42,
                      shards: int | None = None, eval_sets: dict | None = None) -> TrainResult:
@@ -207,7 +222,7 @@ def fit_by_averaging(df: DataFrame, spec: NetSpec, x_col: str, y_col: str, key:
     n = df.count()
     if n == 0:
         raise ValueError("no training rows")
-    s = shards or max(1, min(MAX_SHARDS, math.ceil(n / ROWS_PER_SHARD)))
+    s = shards or max(1, math.ceil(n / ROWS_PER_SHARD))
     prepared = _prepare(df, x_col, y_col, [F.col(k) for k in key], s, seed).checkpoint()
     checkpointed = {name: t.select(x_col, y_col).checkpoint() for name, t in (eval_sets or {}).items()}
 
@@ -221,18 +236,13 @@ def fit_by_averaging(df: DataFrame, spec: NetSpec, x_col: str, y_col: str, key:
     for p in range(1, passes + 1):
         bc = sc.broadcast((_pack(w, m, v), t))
         try:
-            out = prepared.mapInPandas(_train_pass_fn(spec, bc, batch, lr),
-                                       "shard int, n long, steps long, blob binary").collect()
+            trained = prepared.mapInPandas(_train_pass_fn(spec, bc, batch, lr), "shard int, n long, steps long, blob binary")
+            out = _average(trained, -(-12 * size // SLICE_BYTES)).collect()
         finally:
             bc.unpersist()
-        total = sum(r["n"] for r in out)
-        acc = np.zeros(3 * size, dtype=np.float64)
-        steps = 0.0
-        for r in out:
-            acc += (r["n"] / total) * np.frombuffer(r["blob"], dtype=np.float32)
-            steps += (r["n"] / total) * r["steps"]
-        w, m, v = (acc[:size].astype(np.float32), acc[size:2 * size].astype(np.float32),
-                   acc[2 * size:].astype(np.float32))
+        steps = out[0]["steps"]
+        mean = np.frombuffer(b"".join(r["blob"] for r in sorted(out, key=lambda r: r["slice"])), dtype=np.float32)
+        w, m, v = mean[:size].copy(), mean[size:2 * size].copy(), mean[2 * size:].copy()
         t = int(round(steps))
         record = {"pass": p}
         for name, table in checkpointed.items():
@@ -247,17 +257,18 @@ def score_column(spec: NetSpec, weights: np.ndarray, x: Column, sc) -> Column:
     """Probability of class 1 for each row's input array, as a pandas UDF.
 
     The weights are broadcast once; each Arrow batch is scored as one matrix.
-    Null inputs give null scores.
+    Null inputs give null scores. Scores are computed in double precision and
+    rounded to nine digits, so they don't depend on how rows fall into batches.
     """
     bc = sc.broadcast(np.ascontiguousarray(weights, dtype=np.float32).tobytes())
 
     @F.pandas_udf("double")
     def score(values: pd.Series) -> pd.Series:
-        w = np.frombuffer(bc.value, dtype=np.float32)
+        w = np.frombuffer(bc.value, dtype=np.float32).astype(np.float64)
         out = np.full(len(values), np.nan)
         mask = values.notna().to_numpy()
         if mask.any():
-            out[mask] = spec.forward(w, spec.matrix(list(values[mask]))).astype(np.float64)
+            out[mask] = np.round(spec.forward(w, spec.matrix(list(values[mask]))).astype(np.float64), 9)
         return pd.Series(out).where(mask, None)
 
     return score(x)

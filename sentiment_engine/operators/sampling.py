@@ -13,8 +13,6 @@ uniform, so buckets are even and no task receives a hot bucket.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 

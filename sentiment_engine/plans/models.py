@@ -8,6 +8,7 @@ pipeline and never refit it, training it first only when none exists.
 from __future__ import annotations
 
 import logging
+import time
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF, IDF
@@ -24,7 +25,7 @@ from ..operators import reviews as rv
 from ..operators import sampling
 from ..session import folder_key, spread, work_path
 from ..sources.tables import feature_lines, reviews, score_requests, text_lines
-from .lines import prepared_dense_rows, prepared_sequence_rows
+from .lines import SAMPLE_ROWS, prepared_dense_rows, prepared_sequence_rows
 
 log = logging.getLogger(__name__)
 
@@ -61,6 +62,19 @@ def _commit(spark: SparkSession, path: str) -> None:
     p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(p, True).close()
 
 
+def _new_run(spark: SparkSession, folder: str, name: str) -> str:
+    """A new place for one training run; it counts once ``_commit`` has marked it."""
+    return _out(spark, folder, name, f"run-{time.time_ns():020d}")
+
+
+def _newest_run(spark: SparkSession, folder: str, name: str) -> str | None:
+    """The last finished training run, whatever later runs have left behind."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_out(spark, folder, name))
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    runs = sorted((s.getPath().getName() for s in files.listStatus(root)), reverse=True) if files.exists(root) else []
+    return next((path for run in runs if _committed(spark, path := _out(spark, folder, name, run))), None)
+
+
 def _report_rows(scored: DataFrame) -> DataFrame:
     """Rows '0', '1', 'macro', 'weighted' of a scored table with label and score."""
     with_pred = m.with_prediction(scored.filter(F.col("score").isNotNull()))
@@ -89,7 +103,7 @@ def dense_feature_stages(buckets: int = BUCKETS):
 
 def train_dense_reviews_model(spark: SparkSession, folder: str, passes: int = DENSE_PASSES_REVIEWS):
     """Train and save the review TF-IDF network; returns (report rows, model path)."""
-    path = _out(spark, folder, "dense_reviews")
+    path = _new_run(spark, folder, "dense_reviews")
     rows = sampling.split_by_key(_usable_review_rows(spark, folder), "review_id", TEST_SHARE, SEED)
     train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
     text_stages = dense_feature_stages()
@@ -115,9 +129,9 @@ def train_dense_reviews_model(spark: SparkSession, folder: str, passes: int = DE
 
 
 def dense_reviews_model_path(spark: SparkSession, folder: str) -> str:
-    path = _out(spark, folder, "dense_reviews")
-    if not _committed(spark, path):
-        train_dense_reviews_model(spark, folder)
+    path = _newest_run(spark, folder, "dense_reviews")
+    if not path:
+        path = train_dense_reviews_model(spark, folder)
     return path
 
 
@@ -181,15 +195,15 @@ def rating_prediction_disagreement(spark: SparkSession, folder: str) -> DataFram
 
 # ---------------------------------------------------------- dense on the export
 
-def train_dense_lines_model(spark: SparkSession, folder: str) -> str:
-    """Train on the feature export (drawn, balanced, split); save model and history."""
-    path = _out(spark, folder, "dense_lines")
+def train_dense_lines_model(spark: SparkSession, folder: str, n: int = SAMPLE_ROWS) -> str:
+    """Train on n lines of the feature export (drawn, balanced, split); save model and history."""
+    path = _new_run(spark, folder, "dense_lines")
     raw = feature_lines(spark, folder)
     rejects = ln.feature_line_rejects(raw)
     rejects.write.mode("overwrite").parquet(f"{path}/rejects")
     for r in spark.read.parquet(f"{path}/rejects").groupBy("reason").count().collect():
         log.info("train_dense_classifier set aside %d lines: %s", r["count"], r["reason"])
-    rows = prepared_dense_rows(raw)
+    rows = prepared_dense_rows(raw, n)
     rows.write.mode("overwrite").parquet(f"{path}/rows")
     rows = spark.read.parquet(f"{path}/rows")
     train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
@@ -215,9 +229,9 @@ def train_dense_classifier(spark: SparkSession, folder: str) -> DataFrame:
 
 def training_history_dense(spark: SparkSession, folder: str) -> DataFrame:
     """Training loss and accuracy after each of the dense network's passes."""
-    path = _out(spark, folder, "dense_lines")
-    if not _committed(spark, path):
-        train_dense_lines_model(spark, folder)
+    path = _newest_run(spark, folder, "dense_lines")
+    if not path:
+        path = train_dense_lines_model(spark, folder)
     return spark.read.parquet(f"{path}/history").orderBy("pass")
 
 
@@ -225,7 +239,7 @@ def training_history_dense(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_sequence_lines_model(spark: SparkSession, folder: str) -> str:
     """Train the LSTM on the text export; save pipeline, vocabulary and history."""
-    path = _out(spark, folder, "sequence_lines")
+    path = _new_run(spark, folder, "sequence_lines")
     raw = text_lines(spark, folder)
     rejects = ln.text_line_rejects(raw)
     rejects.write.mode("overwrite").parquet(f"{path}/rejects")
@@ -261,9 +275,9 @@ def train_sequence_lines_model(spark: SparkSession, folder: str) -> str:
 
 
 def sequence_model_path(spark: SparkSession, folder: str) -> str:
-    path = _out(spark, folder, "sequence_lines")
-    if not _committed(spark, path):
-        train_sequence_lines_model(spark, folder)
+    path = _newest_run(spark, folder, "sequence_lines")
+    if not path:
+        path = train_sequence_lines_model(spark, folder)
     return path
 
 
@@ -309,7 +323,7 @@ def train_sequence_on_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """Train the LSTM on usable reviews split by review id; report held-out quality."""
     from ..ml.stages import VocabularyEncoder
 
-    path = _out(spark, folder, "sequence_reviews")
+    path = _new_run(spark, folder, "sequence_reviews")
     rows = sampling.split_by_key(_usable_review_rows(spark, folder), "review_id", TEST_SHARE, SEED)
     rows = ReviewTextFeatures("text", "sequence").transform(rows)
     train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")

@@ -55,3 +55,35 @@ def test_sequence_model_learns_word_order_and_round_trips(spark):
     model.write().overwrite().save(path)
     again = PipelineModel.load(path).transform(df).select("g", "e", "label", "score").orderBy("g", "e")
     assert [r["score"] for r in again.collect()] == [r["score"] for r in scored.collect()]
+
+
+def test_an_unfinished_retrain_leaves_the_last_model_in_use(spark, tmp_path):
+    from sentiment_engine.plans import models
+
+    folder = str(tmp_path)
+    assert models._newest_run(spark, folder, "net") is None
+    finished = models._new_run(spark, folder, "net")
+    models._commit(spark, finished)
+    spark.range(1).write.parquet(models._new_run(spark, folder, "net"))
+    assert models._newest_run(spark, folder, "net") == finished
+
+
+def test_shards_train_apart_and_scores_ignore_batches(spark):
+    from pyspark.sql import functions as F
+
+    from sentiment_engine.ml.training import NetSpec, _prepare, fit_by_averaging, score_column
+
+    rows = spark.range(400).select("id", F.transform(F.sequence(F.lit(1), F.lit(10)), lambda i: F.sin(F.col("id") * i)).alias("x"), (F.col("id") % 2).alias("y"))
+    parts = _prepare(rows, "x", "y", [F.col("id")], 8, 1).groupBy(F.spark_partition_id()).agg(F.count_distinct("shard").alias("n")).collect()
+    assert [r["n"] for r in parts] == [1] * 8
+    spec = NetSpec("dense", 10, (4, 3))
+    result = fit_by_averaging(rows, spec, "x", "y", ["id"], passes=2, shards=8, eval_sets={"train": rows})
+    assert result.shards == 8 and len(result.history) == 2
+    size, scores = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch"), []
+    try:
+        for batch in (1, 500):
+            spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+            scores.append(rows.select("id", score_column(spec, result.weights, F.col("x"), spark.sparkContext).alias("s")).orderBy("id").collect())
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert scores[0] == scores[1]
