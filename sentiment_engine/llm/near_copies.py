@@ -228,7 +228,8 @@ def link_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     wanted = wanted.checkpoint()
     bit = F.col("row") % FILTER_BITS + 1
     bits = np.zeros((FILTER_BITS // 32768 + 1, 4096), np.uint8)
-    for r in wanted.groupBy(F.bitmap_bucket_number(bit).alias("n")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).toLocalIterator():
+    # At most FILTER_BITS / 32768 rows of 4 KB.
+    for r in wanted.groupBy(F.bitmap_bucket_number(bit).alias("n")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits")).collect():
         bits[r["n"] - 1] = np.frombuffer(r["bits"], np.uint8)
     likely = spark.sparkContext.broadcast(bits.ravel())
 
