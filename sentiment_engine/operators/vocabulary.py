@@ -7,7 +7,7 @@ fixed by a parameter, which is what makes broadcasting it safe.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PAD_ID = 0
@@ -16,6 +16,8 @@ DEFAULT_MAX_WORDS = 10_000
 DEFAULT_LENGTH = 100
 # Above this many entries the vocabulary is joined by shuffle, not broadcast.
 BROADCAST_VOCAB_ROWS = 2_000_000
+# Places of words are packed as line number times this plus position.
+LINE_STEP = 1 << 31
 
 
 def word_counts(df: DataFrame, words_col: str, order_cols: list[str]) -> DataFrame:
@@ -27,6 +29,11 @@ def word_counts(df: DataFrame, words_col: str, order_cols: list[str]) -> DataFra
     so a single grouping by word, combined map-side, gives all three results
     and a very common word never gathers its raw rows in one task.
     """
+    return _count_words(df, words_col, order_cols, F.struct(*[F.col(c) for c in order_cols], F.col("position")))
+
+
+def _count_words(df: DataFrame, words_col: str, order_cols: list[str], place: Column) -> DataFrame:
+    """Word counts with the smallest ``place``, an expression over ``order_cols`` and ``position``."""
     words = F.col(words_col)
     entries = F.concat(
         F.transform(words, lambda w, i: F.struct(w.alias("word"), i.alias("position"),
@@ -35,18 +42,25 @@ def word_counts(df: DataFrame, words_col: str, order_cols: list[str]) -> DataFra
                     lambda w: F.struct(w.alias("word"), F.lit(None).cast("int").alias("position"),
                                        F.lit(0).alias("o"), F.lit(1).alias("r"))))
     exploded = df.select(*[F.col(c) for c in order_cols], F.inline(entries))
-    first = F.min(F.when(F.col("o") == 1, F.struct(*[F.col(c) for c in order_cols], F.col("position"))))
+    first = F.min(F.when(F.col("o") == 1, place))
     return (exploded.groupBy("word")
             .agg(F.sum("o").cast("long").alias("occurrences"), F.sum("r").cast("long").alias("rows"),
                  first.alias("first")))
 
 
 def line_word_counts(lines_with_words: DataFrame, words_col: str = "words") -> DataFrame:
-    """Word counts of text-export lines, with first line number and position."""
-    counts = word_counts(lines_with_words, words_col, ["line_no"])
+    """Word counts of text-export lines, with first line number and position.
+
+    Line number and position travel as one decimal, which Spark aggregates by
+    hash; a struct would make it sort every word occurrence.
+    """
+    step = F.lit(LINE_STEP).cast("decimal(10,0)")
+    place = (F.col("line_no").cast("decimal(19,0)") * step + F.col("position").cast("decimal(10,0)")).cast("decimal(38,0)")
+    counts = _count_words(lines_with_words, words_col, ["line_no"], place)
+    position = F.pmod("first", step)
     return counts.select("word", "occurrences", F.col("rows").alias("lines"),
-                         F.col("first.line_no").alias("first_line_no"),
-                         F.col("first.position").cast("int").alias("first_position"))
+                         ((F.col("first") - position) / step).cast("long").alias("first_line_no"),
+                         position.cast("int").alias("first_position"))
 
 
 def fit_vocabulary(counts: DataFrame, max_words: int = DEFAULT_MAX_WORDS,

@@ -17,6 +17,15 @@ def test_word_counts(spark):
     assert counts["plug"] == (1, 1, 3, 2)
 
 
+def test_word_counts_place_extreme_line_numbers_without_sorting(spark):
+    # Lines made up for the test; their numbers reach both ends of the type.
+    rows = [(2**63 - 1, "far near far"), (-(2**63), "low near"), (-1, "minus far"), (0, "zero far")]
+    counts = vc.line_word_counts(ln.with_line_words(spark.createDataFrame(rows, "line_no long, text string")))
+    found = {r["word"]: (r["first_line_no"], r["first_position"]) for r in counts.collect()}
+    assert found == {"far": (-1, 1), "near": (-(2**63), 1), "low": (-(2**63), 0), "minus": (-1, 0), "zero": (0, 0)}
+    assert "SortAggregate" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
 def test_vocabulary_and_sequences(spark):
     words = lines_df(spark)
     vocab = vc.fit_vocabulary(vc.line_word_counts(words), max_words=5)
