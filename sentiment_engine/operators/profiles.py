@@ -150,3 +150,33 @@ def late_profile(reviews: DataFrame) -> DataFrame:
                  F.sum((F.col("__h") > 48).cast("long")).alias("late_2d"),
                  F.sum((F.col("__h") > 24 * 30).cast("long")).alias("late_30d"),
                  F.max("__h").alias("max_delay_hours")))
+
+
+def negated_word_sentiment(labelled_words: DataFrame) -> DataFrame:
+    """How often reviews are positive that use a word after 'not', and otherwise.
+
+    ``labelled_words`` has ``label`` and ``words``, one row per review. A review
+    counts once per word and kind of use; words never used after 'not' are left out.
+    """
+    words = F.col("words")
+    # The list of words before is one longer, which adds a pair without a word.
+    uses = F.array_distinct(F.zip_with(F.concat(F.array(F.lit("")), words), words, lambda before, word: F.struct(
+        word.alias("word"), (before == "not").alias("negated"))))
+    share = lambda kind: F.avg(F.when(kind, F.col("label")))
+    negated = F.col("negated")
+    return (labelled_words.select("label", F.inline(uses)).filter("word is not null").groupBy("word")
+            .agg(F.count_if(negated).alias("negated_reviews"), share(negated).alias("negated_share"),
+                 F.count_if(~negated).alias("plain_reviews"), share(~negated).alias("plain_share"))
+            .filter("negated_reviews > 0"))
+
+
+def vocabulary_coverage(texts: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Share of words that a vocabulary knows, per ``month`` of ``texts`` (``month``, ``words``).
+
+    ``vocabulary`` (``word``, ``token_id``) is bounded by its number of words and sent to all tasks.
+    """
+    words = texts.select("month", F.posexplode_outer("words").alias("position", "word"))
+    return (words.join(F.broadcast(vocabulary.select("word", "token_id")), "word", "left").groupBy("month")
+            .agg(F.count_if(F.coalesce("position", F.lit(0)) == 0).alias("reviews"),
+                 F.count("word").alias("words"), F.count("token_id").alias("known_words"))
+            .withColumn("known_share", F.when(F.col("words") > 0, F.col("known_words") / F.col("words"))))

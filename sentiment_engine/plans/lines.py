@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import utc_month
 from ..functions.vectors import parse_vector, with_parsed_vector
 from ..operators import lines as ln
+from ..operators import profiles
+from ..operators import reviews as rv
 from ..operators import sampling
 from ..operators import vocabulary as vc
 from ..session import folder_key, spread, work_path
-from ..sources.tables import feature_lines, score_requests, text_lines
+from ..sources.tables import feature_lines, reviews, score_requests, text_lines
 
 SEED = 42
 SAMPLE_ROWS = 50_000
@@ -101,6 +104,14 @@ def oov_rate_requests(spark: SparkSession, folder: str) -> DataFrame:
                       .otherwise(F.col("oov_words") / F.col("words")).alias("oov_share"))
 
 
+def vocabulary_coverage_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month of writing, the share of review words that the text-line vocabulary knows."""
+    slim = reviews(spark, folder).select("review_id", "ingested_at", "created_at", "text")
+    latest = rv.latest_versions(slim).filter("text is not null")
+    texts = rv.with_words(latest.withColumn("month", utc_month("created_at")))
+    return profiles.vocabulary_coverage(texts, fit_vocabulary(spark, folder))
+
+
 def conflicting_text_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Normalised texts that occur with both labels."""
     return ln.conflicting_text_labels(ln.clean_text_lines(text_lines(spark, folder)))

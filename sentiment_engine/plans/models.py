@@ -75,14 +75,14 @@ def _newest_run(spark: SparkSession, folder: str, name: str) -> str | None:
     return next((path for run in runs if _committed(spark, path := _out(spark, folder, name, run))), None)
 
 
-def _report_rows(scored: DataFrame) -> DataFrame:
+def report_rows(scored: DataFrame) -> DataFrame:
     """Rows '0', '1', 'macro', 'weighted' of a scored table with label and score."""
     with_pred = m.with_prediction(scored.filter(F.col("score").isNotNull()))
     report = m.class_report(with_pred.withColumn("__g", F.lit(1)), ["__g"])
     return m.summary_rows(report, ["__g"]).drop("__g")
 
 
-def _log_confusion(scored: DataFrame, name: str) -> DataFrame:
+def log_confusion(scored: DataFrame, name: str) -> DataFrame:
     cm = m.confusion_matrix(m.with_prediction(scored.filter(F.col("score").isNotNull()))
                             .withColumn("__g", F.lit(1)), ["__g"]).drop("__g")
     for r in cm.orderBy("label", "prediction").collect():
@@ -121,8 +121,8 @@ def train_dense_reviews_model(spark: SparkSession, folder: str, passes: int = DE
     model.write().overwrite().save(f"{path}/model")
     scored = model.transform(test).select(*REVIEW_KEYS, "label", "score")
     scored.write.mode("overwrite").parquet(f"{path}/test_scores")
-    _log_confusion(spark.read.parquet(f"{path}/test_scores"), "train_dense_on_reviews")
-    report = _report_rows(spark.read.parquet(f"{path}/test_scores"))
+    log_confusion(spark.read.parquet(f"{path}/test_scores"), "train_dense_on_reviews")
+    report = report_rows(spark.read.parquet(f"{path}/test_scores"))
     report.write.mode("overwrite").parquet(f"{path}/report")
     _commit(spark, path)
     return path
@@ -216,8 +216,8 @@ def train_dense_lines_model(spark: SparkSession, folder: str, n: int = SAMPLE_RO
     spark.createDataFrame(hist, "pass int, loss double, accuracy double") \
         .write.mode("overwrite").parquet(f"{path}/history")
     model.transform(test).select("draw_id", "label", "score").write.mode("overwrite").parquet(f"{path}/test_scores")
-    _log_confusion(spark.read.parquet(f"{path}/test_scores"), "train_dense_classifier")
-    _report_rows(spark.read.parquet(f"{path}/test_scores")).write.mode("overwrite").parquet(f"{path}/report")
+    log_confusion(spark.read.parquet(f"{path}/test_scores"), "train_dense_classifier")
+    report_rows(spark.read.parquet(f"{path}/test_scores")).write.mode("overwrite").parquet(f"{path}/report")
     _commit(spark, path)
     return path
 
@@ -268,8 +268,8 @@ def train_sequence_lines_model(spark: SparkSession, folder: str) -> str:
                                 "test_accuracy double").write.mode("overwrite").parquet(f"{path}/history")
     net_model.transform(test).select("line_no", "label", "score") \
         .write.mode("overwrite").parquet(f"{path}/test_scores")
-    _log_confusion(spark.read.parquet(f"{path}/test_scores"), "train_sequence_classifier")
-    _report_rows(spark.read.parquet(f"{path}/test_scores")).write.mode("overwrite").parquet(f"{path}/report")
+    log_confusion(spark.read.parquet(f"{path}/test_scores"), "train_sequence_classifier")
+    report_rows(spark.read.parquet(f"{path}/test_scores")).write.mode("overwrite").parquet(f"{path}/report")
     _commit(spark, path)
     return path
 
@@ -342,8 +342,8 @@ def train_sequence_on_reviews(spark: SparkSession, folder: str) -> DataFrame:
         log.info("train_sequence_on_reviews pass %s: %s", h["pass"], h)
     net_model.transform(test_ids).select(*REVIEW_KEYS, "label", "score") \
         .write.mode("overwrite").parquet(f"{path}/test_scores")
-    _log_confusion(spark.read.parquet(f"{path}/test_scores"), "train_sequence_on_reviews")
-    report = _report_rows(spark.read.parquet(f"{path}/test_scores"))
+    log_confusion(spark.read.parquet(f"{path}/test_scores"), "train_sequence_on_reviews")
+    report = report_rows(spark.read.parquet(f"{path}/test_scores"))
     report.write.mode("overwrite").parquet(f"{path}/report")
     _commit(spark, path)
     return spark.read.parquet(f"{path}/report")

@@ -87,9 +87,16 @@ def format_feature_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 def preprocess_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """The preprocessing job: labelled clean text and TF-IDF arrays, with exports written."""
+    return spark.read.parquet(f"{preprocess_reviews_path(spark, folder)}/prepared")
+
+
+def preprocess_reviews_path(spark: SparkSession, folder: str) -> str:
+    """Run the preprocessing job and return the folder that it wrote."""
     from ..apps.preprocess import run_preprocess
 
-    return run_preprocess(spark, rv_path(folder), _out(spark, folder, "preprocess"))
+    path = _out(spark, folder, "preprocess")
+    run_preprocess(spark, rv_path(folder), path)
+    return path
 
 
 def rv_path(folder: str) -> str:
@@ -172,6 +179,12 @@ def sentiment_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
         rv.usable_latest(reviews(spark, folder), ["category", "created_at"]))
 
 
+def negated_word_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of positive reviews per word, used after 'not' and otherwise."""
+    latest = rv.usable_latest(reviews(spark, folder), ["text"])
+    return profiles.negated_word_sentiment(rv.with_words(latest))
+
+
 def top_terms_by_class(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 most frequent non-stop-word terms of each label."""
     return profiles.top_terms_by_class(_kept_with_tokens(spark, folder), k=20)
