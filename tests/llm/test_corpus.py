@@ -234,3 +234,12 @@ def test_repeated_runs_match_brute_force():
         runs = {i: tuple(tokens[i:i + 4]) for i in range(37) if page[i] == page[i + 3]}
         covered = {k for i, run in runs.items() if any(run == other and page[i] != page[j] for j, other in runs.items()) for k in range(i, i + 4)}
         assert set(np.flatnonzero(page_text.repeated(tokens, page, 4)).tolist()) == covered
+
+
+def test_pages_of_a_large_host_are_read_in_parts(spark):
+    # Pages made up for the test; none marks its article.
+    rows = [(i, f"http://large.example/{i}", f"<p>the same notice stands on every page of this site here</p><p>story {i} tells of {i * 7} things</p>")
+            for i in range(3 * page_text.GROUP_PAGES)]
+    found = page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    texts = {r["page_id"]: r["text"] for r in found.collect()}
+    assert texts == {i: f"story {i} tells of {i * 7} things" for i, _, _ in rows}
