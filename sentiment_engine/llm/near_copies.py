@@ -167,13 +167,14 @@ def link_sets(names: np.ndarray, sets: list[np.ndarray], side: np.ndarray, perce
 
 
 def link_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """One row per input row: ``row``, ``doc_id``, ``n_shingles`` and ``component_id``.
+    """One row per input row: ``row``, ``doc_id``, ``n_shingles``, ``component_id`` and ``class``.
 
     Two documents link if their sets' Jaccard similarity is at least
     ``percent`` in a hundred. ``component_id`` is the smallest ``doc_id``
-    reachable by links, itself included (null only if all are null). Null,
-    empty and blank texts have no n-grams and link with nothing. ``docs`` needs
-    ``doc_id`` and ``text``.
+    reachable by links, itself included (null only if all are null). Rows that
+    reach each other share a ``class``, which no others have, even if ids are
+    null or repeated. Null, empty and blank texts have no n-grams, no class and
+    link with nothing. ``docs`` needs ``doc_id`` and ``text``.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
@@ -257,14 +258,13 @@ def link_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
         "component", F.when(F.col("n_shingles") > 0, F.col("node"))))
     smallest = members.filter("class is not null").groupBy("class").agg(F.min("doc_id").alias("component_id"))
     return members.join(smallest, "class", "left").select(
-        "row", "doc_id", "n_shingles", F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"))
+        "row", "doc_id", "n_shingles", F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "class")
 
 
 def keep_one_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each group of linked documents: that of the smallest ``doc_id``, then the first."""
     row = free_name(docs, "row")
     found = link_documents(docs, n, percent).filter("n_shingles > 0")
-    best = found.groupBy("component_id").agg(F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("best"))
-    dropped = (found.join(best, found["component_id"].eqNullSafe(best["component_id"]))
-               .filter("row != best").select(F.col("row").alias(row)))
+    best = found.groupBy("class").agg(F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("best"))
+    dropped = found.join(best, "class").filter("row != best").select(F.col("row").alias(row))
     return numbered(docs, row).join(dropped, row, "left_anti").select(*docs.columns)

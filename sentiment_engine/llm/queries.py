@@ -38,7 +38,7 @@ def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the group of documents that share nine tenths of their word triples."""
-    return near_copies.link_documents(table(spark, folder, "documents"), n=3, percent=90).drop("row")
+    return near_copies.link_documents(table(spark, folder, "documents"), n=3, percent=90).drop("row", "class")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

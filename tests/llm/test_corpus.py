@@ -111,6 +111,14 @@ def test_near_copies_of_odd_rows(docs, nothing):
     assert near_copies.link_documents(nothing).count() == 0
 
 
+def test_near_copies_with_null_and_equal_ids(spark, tmp_path):
+    texts = [" ".join(f"{name}{i}" for i in range(40)) for name in ("sea", "hill", "moor", "lake")]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1] + " end"), (7, texts[2]), (7, texts[3])]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "t"))
+    kept = [r["text"].split()[0] for r in near_copies.keep_one_each(spark.read.parquet(str(tmp_path / "t"))).collect()]
+    assert sorted(kept) == ["hill0", "lake0", "moor0", "sea0"]
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101), (7, 7)], "a long, b long")
     assert {(r["node"], r["component"]) for r in connected_components(edges).collect()} == {(i, 0) for i in range(41)} | {(100, 100), (101, 100)}
