@@ -236,6 +236,16 @@ def test_page_text(spark):
     assert (found[9], found[10], found[11]) == ("", "", "T & t One two three")
 
 
+@pytest.mark.parametrize("page,text", [
+    ("<div class='content-sidebar-wrap'><main><p>The story</p></main><div class=sidebar>Links</div></div>", "The story"),
+    ("<div class='layout no-sidebar'><article>The story</article><div id=comments><article>me too</article></div></div>", "The story"),
+    ("<div class='layout no-sidebar'><div class=share>Share</div><main>The <b>story</b></main></div><p>imprint</p>", "The story"),
+    ("<p>A story without marks</p><section id=comments><article>me too</article></section>", "A story without marks")])
+def test_names_around_the_article(page, text):
+    blocks, marked = page_text.read_blocks(page)
+    assert " ".join(words for words, place in blocks if place == ("article" if marked else "open")) == text
+
+
 def test_repeated_runs_match_brute_force():
     for _ in range(200):
         tokens, page = np.array([random.randrange(3) for _ in range(40)]), np.sort(np.array([random.randrange(3) for _ in range(40)]))
