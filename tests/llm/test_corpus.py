@@ -251,13 +251,26 @@ def test_repeated_runs_match_brute_force():
         tokens, page = np.array([random.randrange(3) for _ in range(40)]), np.sort(np.array([random.randrange(3) for _ in range(40)]))
         runs = {i: tuple(tokens[i:i + 4]) for i in range(37) if page[i] == page[i + 3]}
         covered = {k for i, run in runs.items() if any(run == other and page[i] != page[j] for j, other in runs.items()) for k in range(i, i + 4)}
-        assert set(np.flatnonzero(page_text.repeated(tokens, page, 4)).tolist()) == covered
+        hashes = [page_text.run_hashes(tokens[page == p].astype(np.uint64), 4) for p in range(3)]
+        found = [np.isin(own, np.concatenate(hashes[:p] + hashes[p + 1:])) for p, own in enumerate(hashes)]
+        marks = np.concatenate([page_text.cover(f, 4)[:(page == p).sum()] for p, f in enumerate(found)])
+        assert set(np.flatnonzero(marks).tolist()) == covered
 
 
-def test_pages_of_a_large_host_are_read_in_parts(spark):
+def test_pages_of_a_large_host(spark):
     # Pages made up for the test; none marks its article.
     rows = [(i, f"http://large.example/{i}", f"<p>the same notice stands on every page of this site here</p><p>story {i} tells of {i * 7} things</p>")
-            for i in range(3 * page_text.GROUP_PAGES)]
+            for i in range(1500)]
     found = page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string"))
     texts = {r["page_id"]: r["text"] for r in found.collect()}
     assert texts == {i: f"story {i} tells of {i * 7} things" for i, _, _ in rows}
+
+
+def test_a_host_of_long_pages(spark):
+    # Pages made up for the test.
+    rows = [(i, f"http://long.example/{i}", f"<p>the same notice stands on every page of this site here</p><p>{' '.join(f'own{i}word{k}' for k in range(20))}</p>")
+            for i in range(6)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn(
+        "html", F.concat(F.lit("<script>"), F.repeat(F.lit("x"), F.lit(8_000_000)), F.lit("</script>"), "html"))
+    assert {r["page_id"]: r["text"] for r in page_text.extract_pages(pages).collect()} == {
+        i: " ".join(f"own{i}word{k}" for k in range(20)) for i in range(6)}
