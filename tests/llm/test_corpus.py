@@ -274,3 +274,15 @@ def test_a_host_of_long_pages(spark):
         "html", F.concat(F.lit("<script>"), F.repeat(F.lit("x"), F.lit(8_000_000)), F.lit("</script>"), "html"))
     assert {r["page_id"]: r["text"] for r in page_text.extract_pages(pages).collect()} == {
         i: " ".join(f"own{i}word{k}" for k in range(20)) for i in range(6)}
+
+
+def test_updated_articles_and_quotations_stay(spark):
+    # Pages made up for the test; none marks its article.
+    story = lambda name: [" ".join(f"{name}{k}word{i}" for i in range(12)) for k in range(6)]
+    texts = [story(f"page{i}") for i in range(8)]
+    texts += [story("news"), [*story("news")[:5], "this sentence was changed in the later edition of the article"]]
+    texts[1][2] = texts[0][2]  # a quotation
+    menu = "<div>Home News Sports Weather Money Travel Style Video Radio</div>"
+    rows = [(i, f"http://news.example/{i}", menu + "".join(f"<p>{t}</p>" for t in text)) for i, text in enumerate(texts)]
+    found = page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {r["page_id"]: r["text"] for r in found.collect()} == {i: " ".join(text) for i, text in enumerate(texts)}
