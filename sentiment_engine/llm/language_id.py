@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -76,15 +77,13 @@ class LanguageModel:
 
 
 def fit_languages(docs: DataFrame) -> LanguageModel:
-    """Learn from the rows of ``docs`` (``text``, ``lang``) that have a language.
+    """Learn from the rows of ``docs`` (``text``, ``lang``) that have a language and a letter in their text.
 
-    The triples' document frequencies cover all rows. The centroids are
-    fitted on about EXAMPLES texts of each of the LANGUAGES most frequent
-    languages, chosen by a hash of the text. Without rows the model knows no
-    language.
+    The triples' document frequencies cover all these rows. The centroids are
+    fitted on about EXAMPLES different texts of each of the LANGUAGES languages
+    with most texts, chosen by a hash of the text. Without rows the model knows no language.
     """
-    spark = docs.sparkSession
-    docs = docs.filter("lang is not null").select("lang", "text")
+    docs = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
 
     def frequencies(batches):
         total, seen = 0, np.zeros(SIZE, np.int64)
@@ -99,31 +98,30 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
         frequency[r["gram"]] = r["n"]  # SIZE + 1 rows
     weights = np.log((1 + frequency[-1]) / (1 + frequency[:-1])).astype(np.float32) + 0.1
 
-    sizes = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()}
-    if not sizes:
-        return LanguageModel(weights, [], np.zeros((0, SIZE), np.float32), 1.0)
-    # A third more are drawn than wanted, so that chance rarely leaves too few; the limit bounds what reaches the driver.
-    share = spark.createDataFrame([(lang, min(1.0, 1.3 * EXAMPLES / n)) for lang, n in sizes.items()], "lang string, share double")
-    drawn = (docs.join(F.broadcast(share), "lang").filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.col("share") * (1 << 20))
-             .select("lang", "text").limit(2 * EXAMPLES * len(sizes)))
+    # A third more are drawn than wanted, so that chance rarely leaves too few.
+    sizes = docs.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).orderBy(F.desc("n"), "lang").limit(LANGUAGES)
+    drawn = (docs.join(F.broadcast(sizes), "lang").filter(F.pmod(F.xxhash64("text"), F.lit(1 << 62)) < 1.3 * EXAMPLES / F.col("n") * (1 << 62))
+             .select("lang", "text").distinct())
+    model = LanguageModel(weights, [], np.zeros((0, SIZE), np.float32), 1.0)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def describe(batches):
         for batch in small_batches(batches):
             yield pa.RecordBatch.from_arrays([batch["lang"], pa.array(
                 [c.astype(np.float32).tobytes() for c in triple_counts(batch["text"].to_pylist())], pa.binary())], ["lang", "counts"])
 
-    examples: dict[str, list[np.ndarray]] = {}
-    for r in drawn.mapInArrow(describe, "lang string, counts binary").toLocalIterator():
-        examples.setdefault(r["lang"], []).append(np.frombuffer(r["counts"], np.float32))
-    model = LanguageModel(weights, [], np.zeros((0, SIZE), np.float32), 1.0)
-    centroids, similarities = [], []
-    for lang in sorted(examples):
-        vectors = model.vectors(np.array(examples[lang]))
-        own = cluster(vectors, CENTROIDS)
-        centroids.append(own)
-        model.languages += [lang] * len(own)
-        similarities.append((vectors @ own.T).max(1))
-    model.centroids = np.vstack(centroids)
+    def fit(group: pd.DataFrame) -> pd.DataFrame:
+        vectors = shared.value.vectors(np.array([np.frombuffer(c, np.float32) for c in sorted(group["counts"])]))
+        own = cluster(vectors, CENTROIDS).astype(np.float32)
+        return pd.DataFrame({"lang": [group["lang"].iloc[0]], "centroids": [own.tobytes()], "similar": [(vectors @ own.T).max(1).tolist()]})
+
+    fitted = drawn.mapInArrow(describe, "lang string, counts binary").groupBy("lang").applyInPandas(fit, "lang string, centroids binary, similar array<float>")
+    found = sorted(fitted.toLocalIterator(), key=lambda r: r["lang"])
+    if not found:
+        return model
+    centroids = [np.frombuffer(r["centroids"], np.float32).reshape(-1, SIZE) for r in found]
+    model = LanguageModel(weights, [r["lang"] for r, own in zip(found, centroids) for _ in own], np.vstack(centroids), 1.0)
+    similarities = [r["similar"] for r in found]
     # Texts of a few words resemble little, so only texts far below all examples are rejected.
     model.limit = float(np.quantile(np.concatenate(similarities), 0.001)) / 4
     return model
