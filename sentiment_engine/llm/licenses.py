@@ -114,8 +114,13 @@ def rule_table() -> list[tuple[int, str, str, float, str]]:
     return rules
 
 
+def folded(text: Column) -> Column:
+    """Lower case with single spaces, so that a keyword of several words is found across a line break."""
+    return F.regexp_replace(F.lower(text), r"\s\s+|[\t-\r]", " ")
+
+
 def holds_keyword(text: Column) -> Column:
-    return let(F.lower(text), lambda low: reduce(or_, [F.contains(low, F.lit(word)) for word in KEYWORDS]))
+    return let(folded(text), lambda low: reduce(or_, [F.contains(low, F.lit(word)) for word in KEYWORDS]))
 
 
 def count_words(text: Column) -> Column:
@@ -139,8 +144,7 @@ def detections(paragraph: Column) -> Column:
     fields = ("rank", "keyword", "pattern", "confidence", "label")
     rules = F.from_json(F.lit(json.dumps([dict(zip(fields, rule, strict=True)) for rule in rule_table()])),
                         "array<struct<rank:int,keyword:string,pattern:string,confidence:double,label:string>>")
-    lowered = F.lower(paragraph)
-    likely = let(lowered, lambda low: F.filter(rules, lambda rule: F.contains(low, rule["keyword"])))
+    likely = let(folded(paragraph), lambda low: F.filter(rules, lambda rule: F.contains(low, rule["keyword"])))
     found = F.flatten(F.transform(likely, lambda rule: F.transform(
         match_spans(paragraph, rule["pattern"]), lambda span: F.struct(
             span["start"].alias("start"), span["end"].alias("end"), rule["rank"].alias("rank"),

@@ -63,6 +63,13 @@ def test_licenses(docs, nothing):
     assert len(licenses.rule_table()) > 200 and licenses.scan_licenses(nothing).count() == 0
 
 
+def test_wrapped_license_notices(spark):
+    texts = ["under the terms of the GNU General\nPublic License, version 3", "Creative\n  Commons Attribution 4.0"]
+    wrapped, plain = ([r["labels"] for r in licenses.scan_licenses(spark.createDataFrame(list(enumerate(t)), "doc_id long, text string")).collect()]
+                      for t in (texts, [" ".join(t.split()) for t in texts]))
+    assert wrapped == plain and all(plain)
+
+
 def test_exact_copies(docs, nothing):
     rows = exact_copies.group_copies(docs).collect()
     texts = dict(enumerate(ODD)) | {None: "a"}
