@@ -21,7 +21,6 @@ from sentiment_engine.llm.words import small_batches
 SIZE = 4096  # hashed triples
 CENTROIDS = 4  # per language
 EXAMPLES = 300  # texts per language, about, that the centroids are fitted on
-LANGUAGES = 200  # most frequent values of the language column that are learned
 UNKNOWN = "und"
 
 # Bytes of words: ASCII letters and everything beyond ASCII; the rest separates words.
@@ -80,8 +79,8 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     """Learn from the rows of ``docs`` (``text``, ``lang``) that have a language and a letter in their text.
 
     The triples' document frequencies cover all these rows. The centroids are
-    fitted on about EXAMPLES different texts of each of the LANGUAGES languages
-    with most texts, chosen by a hash of the text. Without rows the model knows no language.
+    fitted on about EXAMPLES different texts of each language, chosen by a hash
+    of the text. Without rows the model knows no language.
     """
     docs = docs.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
 
@@ -99,7 +98,7 @@ def fit_languages(docs: DataFrame) -> LanguageModel:
     weights = np.log((1 + frequency[-1]) / (1 + frequency[:-1])).astype(np.float32) + 0.1
 
     # A third more are drawn than wanted, so that chance rarely leaves too few.
-    sizes = docs.groupBy("lang").agg(F.approx_count_distinct("text").alias("n")).orderBy(F.desc("n"), "lang").limit(LANGUAGES)
+    sizes = docs.groupBy("lang").agg(F.approx_count_distinct("text").alias("n"))
     drawn = (docs.join(F.broadcast(sizes), "lang").filter(F.pmod(F.xxhash64("text"), F.lit(1 << 62)) < 1.3 * EXAMPLES / F.col("n") * (1 << 62))
              .select("lang", "text").distinct())
     model = LanguageModel(weights, [], np.zeros((0, SIZE), np.float32), 1.0)

@@ -214,10 +214,10 @@ def test_languages_with_null_and_repeated_texts(spark):
     # Made-up languages, each with its own syllables.
     syllables = [a + b + c for a in "bdfgklmnprst" for b in "aeiou" for c in "lmnrst"]
     say = lambda i: " ".join(syllables[i] + random.choice(syllables[i:i + 1] * 3 + ["a"]) for _ in range(12))
-    rows = [(f"l{i:03}", say(i)) for i in range(150) for _ in range(3)] + [("l000", None)] * 3000 + [("l001", say(1))] * 3000
+    rows = [(f"l{i:03}", say(i)) for i in range(230) for _ in range(3)] + [("l000", None)] * 3000 + [("l001", say(1))] * 3000
     model = language_id.fit_languages(spark.createDataFrame(rows, "lang string, text string"))
-    assert sorted(set(model.languages)) == [f"l{i:03}" for i in range(150)]
-    assert [model.predict([say(i)])[0][0] for i in (0, 1, 149)] == ["l000", "l001", "l149"]
+    assert sorted(set(model.languages)) == [f"l{i:03}" for i in range(230)]
+    assert [model.predict([say(i)])[0][0] for i in (0, 1, 229)] == ["l000", "l001", "l229"]
     assert model.predict(["жщ юъ ыэ жщ"])[0][2] and not model.predict([say(5)])[0][2]
 
 
