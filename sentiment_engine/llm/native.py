@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sentiment_engine.session import fresh_path
+
 SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
@@ -40,6 +42,16 @@ def match_spans(text: Column, pattern: Column) -> Column:
                .otherwise(let(F.split(text, pattern, -1), lambda gaps: place(found, gaps))))
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table once to the shared work folder and return it as read from there.
+
+    Later steps then neither compute it again nor see other rows if executors are lost.
+    """
+    path = fresh_path(df.sparkSession, "corpus", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column of ``df`` has it."""
     taken = {c.lower() for c in df.columns}

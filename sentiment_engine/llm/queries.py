@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sentiment_engine.llm import (
-    benchmark_leaks, exact_copies, language_id, licenses, near_copies, packing, page_text, personal_data, text_quality)
+    benchmark_leaks, exact_copies, language_id, licenses, near_copies, neighbours, packing, page_text, personal_data, text_quality)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,3 +76,9 @@ def leaked_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
     n_hit = benchmark_leaks.leaked_words()
     return marked.select("doc_id", F.col("leak_words").alias("n_words"), n_hit.alias("n_hit"), F.size("leak_items").cast("long").alias("n_items"),
                          F.sha2(F.array_join("leak_items", ","), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one, by inner product."""
+    vectors = table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.filter("vec_id % 20 = 0"))
