@@ -14,6 +14,7 @@ def made_up_vectors():
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(5, 12))
     rows = [(i, (centres[i % 5] + rng.normal(size=12) * rng.uniform(0.2, 2)).astype(np.float32).tolist()) for i in range(700)]
+    rows[7] = (7, (centres[2] * 4).astype(np.float32).tolist())
     rows += [(1000 + i, rows[7][1]) for i in range(60)]
     rows += [(2000, [3.0, 1.0]), (2001, [3.0, 1.0, 0.0]), rows[7], rows[20]]
     out = [(3000, None), (3001, []), (3002, [0.0] * 12), (3003, [1.0, None]), (3004, [float("nan")]), (3005, [float("inf"), 1.0]), (None, [1.0] * 12)]
@@ -47,8 +48,7 @@ def test_finds_the_nearest_vectors(spark, monkeypatch):
         assert all(abs(scores[i] - score) < 1e-9 for i, score, _ in got)
     assert hits >= 0.98 * 9 * len(wanted)
     # Of many equal vectors those with the smallest ids are found.
-    copies = [i for i, *_ in answers[1000] if i == 7 or 1000 <= i < 1060]
-    assert copies and copies == [7, *range(1001, 1060)][:len(copies)]
+    assert [i for i, *_ in answers[1000]] == [7, *range(1001, 1009)]
 
 
 def test_few_or_no_vectors(spark):
