@@ -54,7 +54,6 @@ class ReviewTextFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritab
 class _HasIO(Params):
     inputCol = Param(Params._dummy(), "inputCol", "input column", TypeConverters.toString)
     outputCol = Param(Params._dummy(), "outputCol", "output column", TypeConverters.toString)
-    keyCols = Param(Params._dummy(), "keyCols", "columns identifying a row", TypeConverters.toListString)
     maxWords = Param(Params._dummy(), "maxWords", "vocabulary size incl. padding and unknown",
                      TypeConverters.toInt)
     length = Param(Params._dummy(), "length", "sequence length", TypeConverters.toInt)
@@ -65,11 +64,10 @@ class _HasIO(Params):
 class VocabularyEncoder(Estimator, _HasIO, DefaultParamsReadable, DefaultParamsWritable):
     """Fits the vocabulary of the ``maxWords - 2`` most frequent words."""
 
-    def __init__(self, inputCol: str = "words", outputCol: str = "ids", keyCols=("line_no",),
-                 maxWords: int = vc.DEFAULT_MAX_WORDS, length: int = vc.DEFAULT_LENGTH, orderCols=None):
+    def __init__(self, inputCol: str = "words", outputCol: str = "ids", maxWords: int = vc.DEFAULT_MAX_WORDS,
+                 length: int = vc.DEFAULT_LENGTH, orderCols=("line_no",)):
         super().__init__()
-        self._set(inputCol=inputCol, outputCol=outputCol, keyCols=list(keyCols), maxWords=maxWords,
-                  length=length, orderCols=list(orderCols or keyCols))
+        self._set(inputCol=inputCol, outputCol=outputCol, maxWords=maxWords, length=length, orderCols=list(orderCols))
 
     def _fit(self, df: DataFrame) -> "VocabularyModel":
         order = self.getOrDefault(self.orderCols)
@@ -78,10 +76,7 @@ class VocabularyEncoder(Estimator, _HasIO, DefaultParamsReadable, DefaultParamsW
                              *[F.col("first")[c].alias(f"__first_{i}") for i, c in enumerate(order)],
                              F.col("first.position").alias("__first_pos"))
         first_cols = [f"__first_{i}" for i in range(len(order))] + ["__first_pos"]
-        vocab = vc.fit_vocabulary(flat, self.getOrDefault(self.maxWords), first_cols)
-        # The vocabulary is bounded by maxWords, so holding it as rows is safe.
-        rows = [(r["word"], int(r["token_id"]), int(r["occurrences"])) for r in vocab.collect()]
-        model = VocabularyModel(rows)
+        model = VocabularyModel(vc.vocabulary_rows(vc.fit_vocabulary(flat, self.getOrDefault(self.maxWords), first_cols)))
         model._set(**{p.name: self.getOrDefault(p) for p in self.params if self.isDefined(p)})
         return model
 
@@ -94,15 +89,11 @@ class VocabularyModel(Model, _HasIO, MLReadable, MLWritable):
         self.rows = list(rows or [])
 
     def table(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(self.rows, "word string, token_id int, occurrences bigint")
+        return vc.vocabulary_table(spark, self.rows)
 
     def _transform(self, df: DataFrame) -> DataFrame:
-        keys = self.getOrDefault(self.keyCols)
-        encoded = vc.encode_sequences(df.select(*keys, self.getOrDefault(self.inputCol)).dropDuplicates(keys),
-                                      self.table(df.sparkSession), keys, self.getOrDefault(self.inputCol),
-                                      self.getOrDefault(self.length), self.getOrDefault(self.outputCol),
-                                      self.getOrDefault(self.maxWords))
-        return df.join(encoded, keys, "left")
+        return df.withColumn(self.getOrDefault(self.outputCol), vc.id_sequence(
+            self.getOrDefault(self.inputCol), self.rows, self.getOrDefault(self.length)))
 
     def write(self) -> MLWriter:
         return _TableWriter(self, "vocabulary", lambda s: self.table(s))

@@ -6,10 +6,9 @@ prepared rows are checkpointed to the shared checkpoint folder, which cuts
 lineage and lets a lost executor's partitions be re-read instead of
 recomputed. Each pass broadcasts the current weights and Adam state; every
 shard runs mini-batch Adam over its rows in a ``mapInPandas`` task, streaming
-Arrow batches, and returns its weights; the driver takes the row-weighted mean
+Arrow batches, and returns its weights; executors take the row-weighted mean
 (McMahan et al., "Communication-Efficient Learning of Deep Networks from
-Decentralized Data", AISTATS 2017). Only weights, one buffer per shard, ever
-reach the driver; the shard count is bounded, so that traffic is bounded too.
+Decentralized Data", AISTATS 2017), and only that reaches the driver.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +28,7 @@ from . import nets
 
 ROWS_PER_SHARD = 25_000
 SLICE_BYTES = 1 << 16  # weights are averaged in slices of this size
+AVERAGED = 64  # shards averaged by one task
 
 
 @dataclass(frozen=True)
@@ -62,9 +63,10 @@ class NetSpec:
         if len(values) == 0:
             width = self.inputs if self.kind == "dense" else 0
             return np.zeros((0, width), dtype=np.float32 if self.kind == "dense" else np.int64)
+        rows = values if isinstance(values, np.ndarray) else np.stack(values)
         if self.kind == "dense":
-            return np.stack(values).astype(np.float32)
-        ids = np.stack(values).astype(np.int64)
+            return rows.astype(np.float32)
+        ids = rows.astype(np.int64)
         return np.clip(ids, 0, self.vocab - 1)
 
     def to_json(self) -> dict:
@@ -194,19 +196,26 @@ def evaluate(spec: NetSpec, weights: np.ndarray, df: DataFrame, x_col: str, y_co
     return n, (float(rows[1]) / n if n else float("nan")), (float(rows[2]) / n if n else float("nan"))
 
 
-def _average(trained: DataFrame, slices: int) -> DataFrame:
-    """Mean of the shards' weights by rows, taken on the executors slice by slice, so one set reaches the driver."""
+def _average(trained: DataFrame, slices: int, shards: int) -> DataFrame:
+    """Mean of the shards' weights by rows, taken on the executors slice by slice, so one set reaches the driver.
+
+    A task averages a slice of at most ``AVERAGED`` shards; their means are averaged in turn.
+    """
     parts = trained.select("shard", "n", "steps", F.explode(F.sequence(F.lit(0), F.lit(slices - 1))).alias("slice"), "blob").select(
-        "shard", "n", "steps", "slice", F.expr(f"substring(blob, slice * {SLICE_BYTES} + 1, {SLICE_BYTES})").alias("blob"))
+        "shard", "n", F.col("steps").cast("double").alias("steps"), "slice", F.expr(f"substring(blob, slice * {SLICE_BYTES} + 1, {SLICE_BYTES})").alias("blob"))
 
     def mean(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("shard")  # sums of floats depend on their order
         share = (group["n"] / group["n"].sum()).to_numpy()
         total = sum(s * np.frombuffer(b, dtype=np.float32).astype(np.float64) for s, b in zip(share, group["blob"]))
-        return pd.DataFrame({"slice": group["slice"].iloc[:1], "steps": [float((share * group["steps"]).sum())],
-                             "blob": [total.astype(np.float32).tobytes()]})
+        return pd.DataFrame({"shard": group["shard"].iloc[:1] // AVERAGED, "n": [group["n"].sum()], "steps": [float((share * group["steps"]).sum())],
+                             "slice": group["slice"].iloc[:1], "blob": [total.astype(np.float32).tobytes()]})
 
-    return parts.groupBy("slice").applyInPandas(mean, "slice int, steps double, blob binary")
+    while True:
+        parts = parts.groupBy("slice", F.floor(F.col("shard") / AVERAGED)).applyInPandas(mean, "shard int, n long, steps double, slice int, blob binary")
+        shards = -(-shards // AVERAGED)
+        if shards == 1:
+            return parts
 
 
 def fit_by_averaging(df: DataFrame, spec: NetSpec, x_col: str, y_col: str, key: list[str],
@@ -237,7 +246,7 @@ def fit_by_averaging(df: DataFrame, spec: NetSpec, x_col: str, y_col: str, key:
         bc = sc.broadcast((_pack(w, m, v), t))
         try:
             trained = prepared.mapInPandas(_train_pass_fn(spec, bc, batch, lr), "shard int, n long, steps long, blob binary")
-            out = _average(trained, -(-12 * size // SLICE_BYTES)).collect()
+            out = _average(trained, -(-12 * size // SLICE_BYTES), s).collect()
         finally:
             bc.unpersist()
         steps = out[0]["steps"]
@@ -254,7 +263,7 @@ def fit_by_averaging(df: DataFrame, spec: NetSpec, x_col: str, y_col: str, key:
 
 
 def score_column(spec: NetSpec, weights: np.ndarray, x: Column, sc) -> Column:
-    """Probability of class 1 for each row's input array, as a pandas UDF.
+    """Probability of class 1 for each row's input array.
 
     The weights are broadcast once; each Arrow batch is scored as one matrix.
     Null inputs give null scores. Scores are computed in double precision and
@@ -262,13 +271,14 @@ def score_column(spec: NetSpec, weights: np.ndarray, x: Column, sc) -> Column:
     """
     bc = sc.broadcast(np.ascontiguousarray(weights, dtype=np.float32).tobytes())
 
-    @F.pandas_udf("double")
-    def score(values: pd.Series) -> pd.Series:
+    @F.arrow_udf("double")
+    def score(values: pa.Array) -> pa.Array:
         w = np.frombuffer(bc.value, dtype=np.float32).astype(np.float64)
-        out = np.full(len(values), np.nan)
-        mask = values.notna().to_numpy()
-        if mask.any():
-            out[mask] = np.round(spec.forward(w, spec.matrix(list(values[mask]))).astype(np.float64), 9)
-        return pd.Series(out).where(mask, None)
+        known = values.is_valid().to_numpy(zero_copy_only=False)
+        out = np.zeros(len(values))
+        if known.any():
+            rows = values.flatten().to_numpy(zero_copy_only=False).reshape(known.sum(), -1)
+            out[known] = np.round(spec.forward(w, spec.matrix(rows)).astype(np.float64), 9)
+        return pa.array(out, mask=~known)
 
     return score(x)

@@ -2,20 +2,21 @@
 
 Id 0 is padding and id 1 an unknown word; the most frequent words get ids
 from 2 upward. The vocabulary has at most ``max_words - 2`` rows, a bound
-fixed by a parameter, which is what makes broadcasting it safe.
+fixed by a parameter, so it can go to every task as a whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 PAD_ID = 0
 UNKNOWN_ID = 1
 DEFAULT_MAX_WORDS = 10_000
 DEFAULT_LENGTH = 100
-# Above this many entries the vocabulary is joined by shuffle, not broadcast.
-BROADCAST_VOCAB_ROWS = 2_000_000
 # Places of words are packed as line number times this plus position.
 LINE_STEP = 1 << 31
 
@@ -78,35 +79,33 @@ def fit_vocabulary(counts: DataFrame, max_words: int = DEFAULT_MAX_WORDS,
     return ranked.select("word", "token_id", "occurrences")
 
 
-def pad_front(ids, length: int = DEFAULT_LENGTH):
-    """Keep the last ``length`` ids and put zeros in front up to ``length``."""
-    padded = F.concat(F.array_repeat(F.lit(PAD_ID), length), ids)
-    return F.slice(padded, -length, length)
+def vocabulary_rows(vocab: DataFrame) -> list[tuple[str, int, int]]:
+    """A fitted vocabulary as rows; ``max_words`` bounds how many there are."""
+    return [(r["word"], int(r["token_id"]), int(r["occurrences"])) for r in vocab.collect()]
 
 
-def encode_sequences(df: DataFrame, vocab: DataFrame, key_cols: list[str], words_col: str = "words",
-                     length: int = DEFAULT_LENGTH, out_col: str = "ids",
-                     max_vocab_rows: int = DEFAULT_MAX_WORDS) -> DataFrame:
-    """Map each row's words to ids and pad to ``length``; one row per key.
+def vocabulary_table(spark: SparkSession, rows: list) -> DataFrame:
+    return spark.createDataFrame(rows, "word string, token_id int, occurrences bigint")
 
-    Only the last ``length`` words can survive the cut, so they are sliced off
-    before the explode. Words are looked up by a hash join against the
-    vocabulary, broadcast when its bound allows, and regrouped per row by key.
-    A null word array gives a null sequence.
+
+def id_sequence(words: Column | str, vocab: list, length: int = DEFAULT_LENGTH) -> Column:
+    """The last ``length`` words as ids, with zeros in front up to ``length``.
+
+    Words are looked up where their row is, so nothing is shuffled. ``vocab``
+    has rows of word, id and count. A null array gives a null sequence.
     """
-    tail = F.slice(F.col(words_col), -length, length)
-    exploded = df.select(*key_cols, F.col(words_col).isNull().alias("__null"),
-                         F.posexplode_outer(F.when(F.size(F.col(words_col)) > length, tail)
-                                            .otherwise(F.col(words_col))).alias("__pos", "word"))
-    lookup = vocab.select("word", "token_id")
-    if max_vocab_rows <= BROADCAST_VOCAB_ROWS:
-        lookup = F.broadcast(lookup)
-    joined = exploded.join(lookup, "word", "left")
-    entry = F.when(F.col("__pos").isNotNull(),
-                   F.struct(F.col("__pos"), F.coalesce(F.col("token_id"), F.lit(UNKNOWN_ID)).alias("id")))
-    grouped = joined.groupBy(*key_cols).agg(F.array_sort(F.collect_list(entry)).alias("__e"),
-                                            F.max("__null").alias("__null"))
-    ids = F.transform(F.col("__e"), lambda e: e["id"])
-    return (grouped.withColumn(out_col, F.when(F.col("__null"), F.lit(None))
-                               .otherwise(pad_front(ids, length)))
-            .drop("__e", "__null"))
+    words = F.col(words) if isinstance(words, str) else words
+    known = pa.array([word for word, *_ in vocab], pa.string())
+    ids = np.array([i for _, i, *_ in vocab] + [UNKNOWN_ID], np.int32)
+
+    @F.arrow_udf("array<int>")
+    def encode(rows: pa.Array) -> pa.Array:
+        found = pc.fill_null(pc.index_in(rows.flatten().cast(pa.string()), known), -1).to_numpy(zero_copy_only=False)
+        sizes = pc.fill_null(pc.list_value_length(rows), 0).to_numpy(zero_copy_only=False)
+        ends = np.cumsum(sizes)
+        row = np.repeat(np.arange(len(rows)), sizes)
+        out = np.full((len(rows), length), PAD_ID, np.int32)
+        out[row, length - ends[row] + np.arange(len(row))] = ids[found]
+        return pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * length, pa.int32()), pa.array(out.ravel()), mask=rows.is_null())
+
+    return encode(F.when(F.size(words) > length, F.slice(words, -length, length)).otherwise(words))

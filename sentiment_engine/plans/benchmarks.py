@@ -33,7 +33,7 @@ def word_order_benchmark(examples: DataFrame, test_share: float = 0.2, seed: int
     train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
 
     words = ReviewTextFeatures("text", "sequence")
-    encoder = VocabularyEncoder("words", "ids", keyCols=KEYS, orderCols=KEYS)
+    encoder = VocabularyEncoder("words", "ids", orderCols=KEYS)
     vocab = encoder.fit(words.transform(train))
     seq_train = vocab.transform(words.transform(train)).select(*KEYS, "label", "ids")
     seq_test = vocab.transform(words.transform(test)).select(*KEYS, "label", "ids")

@@ -81,9 +81,8 @@ def fit_vocabulary(spark: SparkSession, folder: str) -> DataFrame:
 def encode_text_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Each valid text line as 100 vocabulary ids, zero-padded in front."""
     lines = _kept_text_words(spark, folder)
-    vocab = vc.fit_vocabulary(vc.line_word_counts(lines), MAX_WORDS)
-    encoded = vc.encode_sequences(lines, vocab, ["line_no"], "words", SEQUENCE_LENGTH)
-    return lines.select("line_no", "label").join(encoded, "line_no")
+    vocab = vc.vocabulary_rows(vc.fit_vocabulary(vc.line_word_counts(lines), MAX_WORDS))
+    return lines.select("line_no", "label", vc.id_sequence("words", vocab, SEQUENCE_LENGTH).alias("ids"))
 
 
 def oov_rate_requests(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,16 +140,14 @@ def train_test_split(spark: SparkSession, folder: str) -> DataFrame:
     return sampling.train_test_split(kept, ["line_no"], TEST_SHARE, SEED)
 
 
-def prepared_dense_rows(lines: DataFrame, n: int = SAMPLE_ROWS, seed: int = SEED,
-                        test_share: float = TEST_SHARE) -> DataFrame:
-    """Validate, draw n, balance and split feature lines for the dense model.
+def prepared_dense_rows(lines: DataFrame, seed: int = SEED, test_share: float = TEST_SHARE) -> DataFrame:
+    """Validate, balance and split all feature lines for the dense model.
 
     Vectors are only validated up front; the 1,000-wide arrays are built at
     the end, once per output row, instead of for every input line.
     """
     kept = ln.valid_feature_lines(lines).select("line_no", "label", "features")
-    drawn = sampling.sample_exact(kept, n, ["line_no"], seed)
-    balanced = sampling.balance_classes(drawn, ["line_no"], "label", 1, seed)
+    balanced = sampling.balance_classes(kept, ["line_no"], "label", 1, seed)
     split = sampling.train_test_split(balanced, ["draw_id"], test_share, seed, salt="dense-split")
     return with_parsed_vector(split, "features", "features", ln.VECTOR_SIZE, "indexed")
 
@@ -163,16 +160,16 @@ def prepare_dense_training_set(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def prepared_sequence_rows(lines: DataFrame, n: int = SAMPLE_ROWS, seed: int = SEED,
+def prepared_sequence_rows(lines: DataFrame, n: int | None = SAMPLE_ROWS, seed: int = SEED,
                            max_words: int = MAX_WORDS, length: int = SEQUENCE_LENGTH,
                            test_share: float = TEST_SHARE):
-    """Validate, cap, fit the vocabulary, encode and split text lines."""
+    """Validate, cap at ``n`` (None: take all), fit the vocabulary, encode and split text lines."""
     kept = ln.clean_text_lines(lines)
-    capped = ln.with_line_words(sampling.sample_at_most(kept, n, ["line_no"], seed))
-    vocab = vc.fit_vocabulary(vc.line_word_counts(capped), max_words)
-    encoded = vc.encode_sequences(capped, vocab, ["line_no"], "words", length)
-    rows = sampling.train_test_split(capped.select("line_no", "label"), ["line_no"], test_share, seed)
-    return rows.join(encoded, "line_no").select("line_no", "label", "split", "ids"), vocab
+    capped = ln.with_line_words(sampling.sample_at_most(kept, n, ["line_no"], seed) if n else kept)
+    vocab = vc.vocabulary_rows(vc.fit_vocabulary(vc.line_word_counts(capped), max_words))
+    encoded = capped.select("line_no", "label", vc.id_sequence("words", vocab, length).alias("ids"))
+    rows = sampling.train_test_split(encoded, ["line_no"], test_share, seed)
+    return rows.select("line_no", "label", "split", "ids"), vc.vocabulary_table(lines.sparkSession, vocab)
 
 
 def prepare_sequence_training_set(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,7 +25,7 @@ from ..operators import reviews as rv
 from ..operators import sampling
 from ..session import folder_key, spread, work_path
 from ..sources.tables import feature_lines, reviews, score_requests, text_lines
-from .lines import SAMPLE_ROWS, prepared_dense_rows, prepared_sequence_rows
+from .lines import prepared_dense_rows, prepared_sequence_rows
 
 log = logging.getLogger(__name__)
 
@@ -195,15 +195,15 @@ def rating_prediction_disagreement(spark: SparkSession, folder: str) -> DataFram
 
 # ---------------------------------------------------------- dense on the export
 
-def train_dense_lines_model(spark: SparkSession, folder: str, n: int = SAMPLE_ROWS) -> str:
-    """Train on n lines of the feature export (drawn, balanced, split); save model and history."""
+def train_dense_lines_model(spark: SparkSession, folder: str) -> str:
+    """Train on all valid lines of the feature export (balanced and split); save model and history."""
     path = _new_run(spark, folder, "dense_lines")
     raw = feature_lines(spark, folder)
     rejects = ln.feature_line_rejects(raw)
     rejects.write.mode("overwrite").parquet(f"{path}/rejects")
     for r in spark.read.parquet(f"{path}/rejects").groupBy("reason").count().collect():
         log.info("train_dense_classifier set aside %d lines: %s", r["count"], r["reason"])
-    rows = prepared_dense_rows(raw, n)
+    rows = prepared_dense_rows(raw)
     rows.write.mode("overwrite").parquet(f"{path}/rows")
     rows = spark.read.parquet(f"{path}/rows")
     train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
@@ -245,7 +245,7 @@ def train_sequence_lines_model(spark: SparkSession, folder: str) -> str:
     rejects.write.mode("overwrite").parquet(f"{path}/rejects")
     for r in spark.read.parquet(f"{path}/rejects").groupBy("reason").count().collect():
         log.info("train_sequence_classifier set aside %d lines: %s", r["count"], r["reason"])
-    rows, vocab = prepared_sequence_rows(raw)
+    rows, vocab = prepared_sequence_rows(raw, n=None)
     vocab.write.mode("overwrite").parquet(f"{path}/vocabulary")
     rows.write.mode("overwrite").parquet(f"{path}/rows")
     rows = spark.read.parquet(f"{path}/rows")
@@ -258,8 +258,7 @@ def train_sequence_lines_model(spark: SparkSession, folder: str) -> str:
     net.eval_sets = {"train": train, "test": test}
     net_model = net.fit(train)
     vocab_model = VocabularyModel(vocab_rows)
-    vocab_model._set(inputCol="words", outputCol="ids", keyCols=["line_no"], maxWords=10_000, length=100,
-                     orderCols=["line_no"])
+    vocab_model._set(inputCol="words", outputCol="ids", maxWords=10_000, length=100, orderCols=["line_no"])
     pipeline = PipelineModel(stages=[ReviewTextFeatures("text", "sequence"), vocab_model, net_model])
     pipeline.write().overwrite().save(f"{path}/model")
     hist = [(h["pass"], h["train_loss"], h["train_accuracy"], h["test_loss"], h["test_accuracy"])
@@ -291,15 +290,6 @@ def training_history_sequence(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{sequence_model_path(spark, folder)}/history").orderBy("pass")
 
 
-def load_sequence_pipeline(path: str, key_cols: list[str]) -> PipelineModel:
-    """Load a saved sequence pipeline and key its encoder by the caller's row key."""
-    model = PipelineModel.load(path)
-    for stage in model.stages:
-        if isinstance(stage, VocabularyModel):
-            stage._set(keyCols=list(key_cols))
-    return model
-
-
 def score_texts_sequence(model: PipelineModel, df: DataFrame, text_col: str = "text") -> DataFrame:
     scored = model.transform(df.withColumnRenamed(text_col, "text") if text_col != "text" else df)
     return scored.withColumn("score", F.when(F.col("text").isNull(), F.lit(None)).otherwise(F.col("score"))) \
@@ -308,7 +298,7 @@ def score_texts_sequence(model: PipelineModel, df: DataFrame, text_col: str = "t
 
 def score_requests_sequence(spark: SparkSession, folder: str) -> DataFrame:
     """Score every request with the saved LSTM pipeline; scored table written."""
-    model = load_sequence_pipeline(f"{sequence_model_path(spark, folder)}/model", ["request_id"])
+    model = PipelineModel.load(f"{sequence_model_path(spark, folder)}/model")
     req = score_requests(spark, folder).select("request_id", "text")
     scored = _with_sentiment(score_texts_sequence(model, req)).select("request_id", "score", "prediction",
                                                                        "sentiment")
@@ -327,7 +317,7 @@ def train_sequence_on_reviews(spark: SparkSession, folder: str) -> DataFrame:
     rows = sampling.split_by_key(_usable_review_rows(spark, folder), "review_id", TEST_SHARE, SEED)
     rows = ReviewTextFeatures("text", "sequence").transform(rows)
     train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
-    encoder = VocabularyEncoder("words", "ids", keyCols=REVIEW_KEYS, orderCols=["created_at", "review_id"])
+    encoder = VocabularyEncoder("words", "ids", orderCols=["created_at", "review_id"])
     vocab_model = encoder.fit(train)
     vocab_model.write().overwrite().save(f"{path}/vocabulary")
     train_ids = vocab_model.transform(train).select(*REVIEW_KEYS, "label", "ids")

@@ -7,13 +7,14 @@ only files that arrived since.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from .. import __version__
 from ..session import folder_key, work_path
 from ..sources.tables import REVIEWS_SCHEMA, SCORE_REQUESTS_SCHEMA, table_path
 from ..streaming import jobs
-from .models import load_sequence_pipeline, sequence_model_path
+from .models import sequence_model_path
 
 
 def _out(spark: SparkSession, folder: str, *parts: str) -> str:
@@ -38,7 +39,7 @@ def stream_daily_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 
 def stream_score_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Requests scored exactly once, as they arrive, by the saved sequence pipeline."""
-    model = load_sequence_pipeline(f"{sequence_model_path(spark, folder)}/model", ["request_id"])
+    model = PipelineModel.load(f"{sequence_model_path(spark, folder)}/model")
     stream = jobs.read_table_stream(spark, table_path(folder, "score_requests"), SCORE_REQUESTS_SCHEMA)
     table = _out(spark, folder, "scored_request_stream")
     jobs.score_stream(stream, model, table, _out(spark, folder, "score_checkpoint"))

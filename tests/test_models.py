@@ -41,7 +41,7 @@ def test_sequence_model_learns_word_order_and_round_trips(spark):
         rows.append((i, 1, f"{prefix} bad not good", 0))
     df = spark.createDataFrame(rows, "g long, e int, text string, label int")
     words = ReviewTextFeatures("text", "sequence")
-    vocab = VocabularyEncoder("words", "ids", keyCols=["g", "e"], maxWords=50, length=10).fit(words.transform(df))
+    vocab = VocabularyEncoder("words", "ids", orderCols=["g", "e"], maxWords=50, length=10).fit(words.transform(df))
     net = NeuralClassifier(NetSpec("lstm", vocab=50, embed=8, units=8), featuresCol="ids", keyCols=["g", "e"],
                            passes=3, batchSize=16, learningRate=0.02)
     net.eval_sets = {"train": vocab.transform(words.transform(df))}

@@ -8,8 +8,8 @@ from sentiment_engine.plans.lines import prepared_dense_rows, prepared_sequence_
 from sentiment_engine.sources.tables import feature_lines, text_lines
 
 
-def test_dense_rows_are_drawn_balanced_and_split(spark, data_dir):
-    rows = prepared_dense_rows(feature_lines(spark, f"{data_dir}/sf0.01"), n=300).cache()
+def test_dense_rows_are_balanced_and_split(spark, data_dir):
+    rows = prepared_dense_rows(feature_lines(spark, f"{data_dir}/sf0.01")).cache()
     per_label = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     assert per_label[0] == per_label[1]
     m = rows.count()

@@ -30,7 +30,7 @@ def test_vocabulary_and_sequences(spark):
     words = lines_df(spark)
     vocab = vc.fit_vocabulary(vc.line_word_counts(words), max_words=5)
     assert {r["word"]: r["token_id"] for r in vocab.collect()} == {"fine": 2, "slow": 3, "lamp": 4}
-    encoded = {r["line_no"]: r["ids"] for r in vc.encode_sequences(words, vocab, ["line_no"], "words", 4).collect()}
+    encoded = dict(words.select("line_no", vc.id_sequence("words", vc.vocabulary_rows(vocab), 4)).collect())
     assert encoded[1] == [0, 3, 4, 2]
     assert encoded[2] == [0, 2, 4, 2]
     assert encoded[3] == [3, 1, 1, 2]
