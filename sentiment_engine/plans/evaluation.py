@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import metrics as m
-from ..session import folder_key, work_path
+from ..operators.calibration import apply_curves, fit_curves
+from ..operators.comparison import compare_models
+from ..session import folder_key, fresh_path, work_path
 from ..sources.tables import prediction_log
 
 GROUP = ["model"]
@@ -95,3 +97,16 @@ def model_evaluation_report(spark: SparkSession, folder: str) -> DataFrame:
     path = work_path(spark, folder_key(folder), "model_evaluation_report")
     evaluation_report(prediction_log(spark, folder), GROUP).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def calibrate_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged score as a probability, by curves fitted to the labelled ones; the curves are saved."""
+    log = prediction_log(spark, folder)
+    curves = fit_curves(log, fresh_path(spark, folder_key(folder), "calibration_curves"))
+    return apply_curves(log, curves).select("prediction_id", "calibrated")
+
+
+def compare_model_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Accuracy, macro F1 and ROC area of both models on the same examples, and how sure the difference is."""
+    rows = compare_models(prediction_log(spark, folder), "tfidf_dense", "sequence")
+    return spark.createDataFrame(rows, "metric string, dense double, sequence double, difference double, low double, high double")

@@ -90,7 +90,7 @@ def log_confusion(scored: DataFrame, name: str) -> DataFrame:
     return cm
 
 
-def _usable_review_rows(spark: SparkSession, folder: str) -> DataFrame:
+def usable_review_rows(spark: SparkSession, folder: str) -> DataFrame:
     kept = spread(rv.label_reviews(reviews(spark, folder)))
     return sampling.number_copies(kept, ["review_id", "ingested_at"])
 
@@ -101,25 +101,24 @@ def dense_feature_stages(buckets: int = BUCKETS):
     return [ReviewTextFeatures("text", "tfidf"), HashingTF(inputCol="filtered", outputCol="tf", numFeatures=buckets)]
 
 
-def train_dense_reviews_model(spark: SparkSession, folder: str, passes: int = DENSE_PASSES_REVIEWS):
-    """Train and save the review TF-IDF network; returns (report rows, model path)."""
-    path = _new_run(spark, folder, "dense_reviews")
-    rows = sampling.split_by_key(_usable_review_rows(spark, folder), "review_id", TEST_SHARE, SEED)
-    train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
+def fit_dense(train: DataFrame, keys: list[str], passes: int = DENSE_PASSES_REVIEWS, rate: float = DENSE_LR) -> PipelineModel:
+    """TF-IDF features and network fitted on labelled texts with unique ``keys``; classes are balanced for the network only."""
     text_stages = dense_feature_stages()
-    staged_train = train
-    for st in text_stages:
-        staged_train = st.transform(staged_train)
-    idf = IDF(inputCol="tf", outputCol="tfidf", minDocFreq=0).fit(staged_train)
-    features = PipelineModel(stages=[*text_stages, idf])
-    balanced = sampling.balance_classes(features.transform(train).select(*REVIEW_KEYS, "label", "tfidf"),
-                                        REVIEW_KEYS, "label", 1, SEED)
+    counted = PipelineModel(stages=text_stages).transform(train)
+    idf = IDF(inputCol="tf", outputCol="tfidf", minDocFreq=0).fit(counted)
+    balanced = sampling.balance_classes(idf.transform(counted).select(*keys, "label", "tfidf"), keys, "label", 1, SEED)
     net = NeuralClassifier(NetSpec("dense", BUCKETS, (32, 16)), featuresCol="tfidf", keyCols=["draw_id"],
-                           passes=passes, batchSize=BATCH, learningRate=DENSE_LR, seed=SEED)
-    net_model = net.fit(balanced)
-    model = PipelineModel(stages=[*text_stages, idf, net_model])
+                           passes=passes, batchSize=BATCH, learningRate=rate, seed=SEED)
+    return PipelineModel(stages=[*text_stages, idf, net.fit(balanced)])
+
+
+def train_dense_reviews_model(spark: SparkSession, folder: str, passes: int = DENSE_PASSES_REVIEWS):
+    """Train and save the review TF-IDF network; returns its path."""
+    path = _new_run(spark, folder, "dense_reviews")
+    rows = sampling.split_by_key(usable_review_rows(spark, folder), "review_id", TEST_SHARE, SEED)
+    model = fit_dense(rows.filter("split = 'train'"), REVIEW_KEYS, passes)
     model.write().overwrite().save(f"{path}/model")
-    scored = model.transform(test).select(*REVIEW_KEYS, "label", "score")
+    scored = model.transform(rows.filter("split = 'test'")).select(*REVIEW_KEYS, "label", "score")
     scored.write.mode("overwrite").parquet(f"{path}/test_scores")
     log_confusion(spark.read.parquet(f"{path}/test_scores"), "train_dense_on_reviews")
     report = report_rows(spark.read.parquet(f"{path}/test_scores"))
@@ -314,7 +313,7 @@ def train_sequence_on_reviews(spark: SparkSession, folder: str) -> DataFrame:
     from ..ml.stages import VocabularyEncoder
 
     path = _new_run(spark, folder, "sequence_reviews")
-    rows = sampling.split_by_key(_usable_review_rows(spark, folder), "review_id", TEST_SHARE, SEED)
+    rows = sampling.split_by_key(usable_review_rows(spark, folder), "review_id", TEST_SHARE, SEED)
     rows = ReviewTextFeatures("text", "sequence").transform(rows)
     train, test = rows.filter(F.col("split") == "train"), rows.filter(F.col("split") == "test")
     encoder = VocabularyEncoder("words", "ids", orderCols=["created_at", "review_id"])

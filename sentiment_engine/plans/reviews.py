@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 from ..functions.hashing import with_dense_counts
 from ..functions.text import clean_text, remove_scoring_stop_words, remove_stop_words, split_words, tokenize
 from ..functions.vectors import format_sparse
+from ..operators import associations
 from ..operators import features as feat
 from ..operators import profiles
 from ..operators import reviews as rv
-from ..operators import sampling
+from ..operators import sampling, themes
 from ..session import folder_key, spread, work_path
 from ..sources import exports
 from ..sources.tables import REVIEWS_SCHEMA, describe_schema, reviews, score_requests
@@ -185,6 +186,23 @@ def negated_word_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return profiles.negated_word_sentiment(rv.with_words(latest))
 
 
+def typical_phrases_by_class(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 two-word phrases that most set negative reviews apart from positive ones, and the reverse."""
+    latest = rv.usable_latest(reviews(spark, folder), ["text"])
+    return associations.typical_phrases(rv.with_words(spread(latest)).select("label", "words"), k=50)
+
+
+def complaint_themes(spark: SparkSession, folder: str) -> DataFrame:
+    """Theme of each negative review by its wording; the words typical of each theme are written as a table."""
+    negative = rv.usable_latest(reviews(spark, folder), ["text"]).filter("label = 0").select("review_id", "text")
+    found = themes.find_themes(negative, k=10, seed=SEED)
+    path = _out(spark, folder, "complaint_themes")
+    found.write.mode("overwrite").parquet(f"{path}/reviews")
+    found = spark.read.parquet(f"{path}/reviews")
+    associations.typical_words(found.filter("theme is not null"), "theme").write.mode("overwrite").parquet(f"{path}/words")
+    return found.select("review_id", "theme", "distance")
+
+
 def top_terms_by_class(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 most frequent non-stop-word terms of each label."""
     return profiles.top_terms_by_class(_kept_with_tokens(spark, folder), k=20)

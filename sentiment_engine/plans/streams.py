@@ -37,6 +37,14 @@ def stream_daily_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.daily_totals(spark, table).select("day", "reviews", "positive", "late_rows")
 
 
+def alert_falling_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """One row for each time a product's latest reviews turned bad."""
+    stream = jobs.read_table_stream(spark, table_path(folder, "product_reviews"), REVIEWS_SCHEMA)
+    table = _out(spark, folder, "downturn_alerts")
+    jobs.alert_downturns(stream, table, _out(spark, folder, "downturn_checkpoint"))
+    return jobs.read_batches(spark, table)
+
+
 def stream_score_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Requests scored exactly once, as they arrive, by the saved sequence pipeline."""
     model = PipelineModel.load(f"{sequence_model_path(spark, folder)}/model")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(app_name: str = "sentiment_engine", master: str | None = None,
@@ -64,6 +64,16 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return work_path(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write a table once to the shared folder and return it as read from there.
+
+    Later steps then neither compute it again nor see other rows if executors are lost.
+    """
+    path = fresh_path(df.sparkSession, "tables", name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def folder_key(folder: str) -> str:
     """A short, stable name for an input folder, used to keep outputs apart."""
     import hashlib

@@ -10,10 +10,14 @@ its own earlier partial output and no row is lost or written twice.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.dates import utc_day
 from ..functions.labels import sentiment_name, threshold_score, usable_rating
@@ -133,3 +137,43 @@ def score_stream(stream: DataFrame, model: PipelineModel, table: str, checkpoint
 
     return _run(stream.writeStream.foreachBatch(write_batch), checkpoint, available_now)
 
+
+RECENT = 20  # latest reviews of a product that count
+FEW_POSITIVE = 13  # a downturn has at most so many positive ones among them
+WATCH_STATE = "last long, ids array<long>, labels array<long>, falling boolean"
+
+
+def watch_product(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Alerts of one product from its new reviews; the state holds its latest labels and what was read last."""
+    last, ids, labels, falling = state.get if state.exists else (None, [], [], False)
+    ids, labels = set(ids), list(labels)
+    rows = pd.concat(batches).drop_duplicates(["at", "review_id"]).sort_values(["at", "review_id"])
+    alerts = []
+    for at, review_id, label in zip(rows["at"].tolist(), rows["review_id"].tolist(), rows["label"].tolist()):
+        if last is not None and (at < last or (at == last and review_id in ids)):
+            continue  # read before
+        ids = ids | {review_id} if at == last else {review_id}
+        last, labels = at, [*labels[-RECENT + 1:], label]
+        before, falling = falling, len(labels) == RECENT and sum(labels) <= FEW_POSITIVE
+        if falling and not before:
+            alerts.append((key[0], review_id, at, sum(labels)))
+    state.update((last, sorted(ids), labels, falling))
+    yield pd.DataFrame(alerts, columns=["product_id", "review_id", "at", "positive"])
+
+
+def alert_downturns(stream: DataFrame, table: str, checkpoint: str, available_now: bool = True):
+    """Raise an alert when a product's latest reviews turn bad, once per downturn.
+
+    Reviews must arrive in order of ingestion; those of one product with the
+    same time are ordered by id if they arrive together. A row that was read
+    before is ignored. Each product keeps twenty labels and the ids of its
+    newest reviews, however many it has.
+    """
+    usable = rv.label_reviews(stream).select("product_id", "review_id", F.unix_micros("ingested_at").alias("at"), F.col("label").cast("long").alias("label"))
+    alerts = usable.groupBy("product_id").applyInPandasWithState(
+        watch_product, "product_id string, review_id long, at long, positive int", WATCH_STATE, "append", GroupStateTimeout.NoTimeout)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        batch.select("product_id", "review_id", F.timestamp_micros("at").alias("alerted_at"), "positive").write.mode("overwrite").parquet(_batch_dir(table, batch_id))
+
+    return _run(alerts.writeStream.outputMode("append").foreachBatch(write_batch), checkpoint, available_now)

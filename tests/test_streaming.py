@@ -1,7 +1,9 @@
 """Streaming jobs: restarts resume without losing or repeating rows."""
 
 import os
+import random
 import tempfile
+from datetime import datetime, timedelta
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -79,3 +81,33 @@ def test_a_table_stored_as_one_file_streams(spark, data_dir):
     stream = jobs.read_table_stream(spark, f"{data_dir}/sf0.001/product_reviews.parquet", REVIEWS_SCHEMA)
     jobs.ingest_reviews(stream, f"{base}/t", f"{base}/q", f"{base}/c")
     assert jobs.read_batches(spark, f"{base}/t").count() == rv.label_reviews(reviews(spark, f"{data_dir}/sf0.001")).count()
+
+
+def test_alerts_are_the_same_whatever_the_batches(spark):
+    # Made-up reviews of a few products with good and bad times, replayed rows and unusable ones.
+    rng = random.Random(11)
+    start, rows = datetime(2024, 1, 1), []
+    for i in range(900):
+        bad = (i // 150) % 2 and rng.random() < 0.6
+        row = (i if rng.random() < 0.95 else i - 1, rng.choice("aaabc"), rng.choice([None, "x", "x", "x", "x"]), 1.0 if bad or rng.random() < 0.15 else 5.0, start + timedelta(minutes=i))
+        rows += [row] * rng.choice([1, 1, 1, 2])
+    expected, labels = [], {}
+    for review_id, product, text, rating, at in dict.fromkeys(rows):
+        if text:
+            own = labels.setdefault(product, [])
+            before = len(own) >= 20 and sum(own[-20:]) <= 13
+            own.append(int(rating >= 3))
+            if len(own) >= 20 and sum(own[-20:]) <= 13 and not before:
+                expected.append((product, review_id, at, sum(own[-20:])))
+    assert len(expected) > 3
+    schema = "review_id long, product_id string, text string, rating double, ingested_at timestamp"
+    for cuts in ([0, 900], [0, 137, 138, 500, 820, 5000]):
+        base = tempfile.mkdtemp(prefix="alerts-")
+        for a, b in zip(cuts, [*cuts[1:], 5000]):
+            part = spark.createDataFrame(rows[a:b], schema) if rows[a:b] else None
+            if part is not None:
+                # Each run stops after the files it finds; the next resumes.
+                part.coalesce(1).write.mode("append").parquet(f"{base}/landing")
+                jobs.alert_downturns(jobs.read_stream(spark, f"{base}/landing", part.schema, "*.parquet"), f"{base}/table", f"{base}/checkpoint")
+        got = jobs.read_batches(spark, f"{base}/table").select("product_id", "review_id", "alerted_at", "positive")
+        assert sorted(map(tuple, got.collect())) == sorted(expected)
