@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sentiment_engine.llm.native import stored
+from sentiment_engine.session import stored
 
 RUN = 16  # nodes under one parent
 RUN_BITS = 4

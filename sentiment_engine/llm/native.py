@@ -7,8 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sentiment_engine.session import fresh_path
-
 SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
@@ -22,34 +20,33 @@ def match_spans(text: Column, pattern: Column) -> Column:
 
     Java's matcher gives the matches; splitting at the same pattern gives the
     gaps between them, and the running sum of both lengths gives positions.
-    The gaps are only cut when something matched.
+    The gaps are only cut when something matched. Appending copies a list, so
+    n matches are placed in blocks of about the root of n, and these are joined.
     """
-    def place(found: Column, gaps: Column) -> Column:
+    def place(found: Column, gaps: Column, at: Column, first: Column, last: Column) -> Column:
         return F.aggregate(
-            F.sequence(F.lit(0), F.size(found) - 1),
-            F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans")),
+            F.sequence(first, last), F.struct(at.alias("at"), F.array().cast(SPANS).alias("spans")),
             lambda acc, i: let(
                 acc["at"] + F.char_length(F.get(gaps, i)),
                 lambda start: F.struct(
                     (start + F.char_length(F.get(found, i))).alias("at"),
                     F.array_append(acc["spans"], F.struct(
                         start.alias("start"), (start + F.char_length(F.get(found, i))).alias("end"),
-                        F.get(found, i).alias("value"))).alias("spans"))),
-            lambda acc: acc["spans"])
-
-    return let(F.regexp_extract_all(text, pattern, F.lit(0)),
-               lambda found: F.when(F.size(found) == 0, F.array().cast(SPANS))
-               .otherwise(let(F.split(text, pattern, -1), lambda gaps: place(found, gaps))))
+                        F.get(found, i).alias("value"))).alias("spans"))))
 
+    def place_all(found: Column, gaps: Column, block: Column) -> Column:
+        last = F.size(found) - 1
+        return F.aggregate(
+            F.sequence(F.lit(0), last, block), F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPANS}>").alias("blocks")),
+            lambda acc, first: let(
+                place(found, gaps, acc["at"], first, F.least(first + block - 1, last)),
+                lambda part: F.struct(part["at"].alias("at"), F.array_append(acc["blocks"], part["spans"]).alias("blocks"))),
+            lambda acc: F.flatten(acc["blocks"]))
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write a table once to the shared work folder and return it as read from there.
-
-    Later steps then neither compute it again nor see other rows if executors are lost.
-    """
-    path = fresh_path(df.sparkSession, "corpus", name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return let(F.regexp_extract_all(text, pattern, F.lit(0)),
+               lambda found: F.when(F.size(found) == 0, F.array().cast(SPANS)).otherwise(
+                   let(F.split(text, pattern, -1), lambda gaps: let(
+                       F.ceil(F.sqrt(F.size(found))).cast("int"), lambda block: place_all(found, gaps, block)))))
 
 
 def free_name(df: DataFrame, name: str) -> str:
@@ -61,9 +58,21 @@ def free_name(df: DataFrame, name: str) -> str:
 
 
 def numbered(df: DataFrame, name: str) -> DataFrame:
-    """Number the rows, so that rows without a usable key can be told apart and joined back.
+    """Number the rows, so that rows without a usable key can be told apart.
 
-    The numbers repeat exactly whenever Spark reads the same files again, so
-    ``df`` should come straight from stored tables.
+    The numbers depend on how Spark splits the input, which follows the cores
+    present: store the result before reading it twice.
     """
     return df.withColumn(name, F.monotonically_increasing_id())
+
+
+def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+    """Join each of ``rows`` with its group's row; ``groups`` has ``key`` and ``group_size``, its number of rows.
+
+    A group that holds over a thousandth of all rows would crowd one task. There
+    are under a thousand of them, so they go to all tasks instead.
+    """
+    large = F.col("group_size") * 1000 > rows.count()
+    crowds = F.broadcast(groups.filter(large))
+    return rows.join(crowds, key).unionByName(
+        rows.join(crowds.select(key), key, "left_anti").join(groups.filter(~large), key))

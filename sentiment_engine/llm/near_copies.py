@@ -9,10 +9,8 @@ are dismissed by their points alone.
    cannot avoid sharing one of. (Rarity only orders the n-grams; any order
    gives right results.)
 2. Within each list, sets are compared with a growing number of leaders by
-   their smallest member in each of 64 ranges of hashes. A member in which two
-   sets differ changes one range at most, so linked sets differ in few. Two
-   sets that link end up joined through a leader, and a crowd of near copies
-   needs only a few leaders.
+   their points. Linked sets have near points, so two of them end up joined
+   through a leader, and a crowd of near copies needs only a few leaders.
 3. Sets joined this way form small clusters. A cluster's points are searched
    as a tree of boxes, and surviving pairs are verified on the sets
    themselves. Large clusters are cut into parts that are compared pairwise.
@@ -29,11 +27,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentiment_engine.llm.components import connected_components
-from sentiment_engine.llm.native import free_name, numbered
+from sentiment_engine.llm.native import free_name, join_groups, numbered
 from sentiment_engine.llm.words import BETWEEN_SPACES, hash_words, mix, small_batches
-from sentiment_engine.session import ensure_checkpoint_dir
+from sentiment_engine.session import ensure_checkpoint_dir, stored
 
-GROUPS = 64  # coordinates of a point
+GROUPS = 128  # coordinates of a point
 LEAF = 64  # points under one box
 RARITY_BUCKETS = 1 << 16  # counters that order n-grams by rarity
 FILTER_BITS = 50_000_017  # rows that a filter sent to all tasks tells apart, in 6 MB; with more rows it lets more through
@@ -72,16 +70,9 @@ def difference_limit(size_a, size_b, percent: int):
     return (100 - percent) * (size_a + size_b) // (100 + percent)
 
 
-RANGES = np.arange(64, dtype=np.uint64) << np.uint64(58)
-
-
-def minima_of(grams: np.ndarray) -> bytes:
-    """One byte of the smallest member in each of 64 equal ranges; 0 for an empty range."""
-    at = np.append(np.searchsorted(grams, RANGES), len(grams))
-    found = at[1:] > at[:-1]
-    out = np.zeros(64, np.uint8)
-    out[found] = (grams[at[:-1][found]] >> np.uint64(30)).astype(np.uint8)
-    return out.tobytes()
+def short_point(grams: np.ndarray) -> bytes:
+    """A set's point in one byte per coordinate. Greater counts are cut off, which brings points nearer but never apart."""
+    return np.minimum(point_of(grams), 255).astype(np.uint8).tobytes()
 
 
 def shared_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -95,29 +86,28 @@ def shared_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def leader_edges(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Join the sets under each n-gram through leaders; rows come sorted by n-gram.
 
-    Linked sets differ in at most ``limit`` ranges: no more than the members
-    in which they differ, and in large sets no more than their share of the
-    ranges plus a margin of over five standard deviations. A set becomes a
-    leader unless one is within half of that, and every leader within one and
-    a half is in its reach. If x and y link, y's leader is thus in reach of x.
-    Leaders joined before count as one, so an n-gram with m sets yields fewer
-    than 2 m edges.
+    A member in which two sets differ moves their points apart by one at most,
+    so the distance of linked sets' points is bounded by their sizes. A set
+    becomes a leader unless one is within half of that bound. Every leader
+    within the bound and half of the largest partner's is in a set's reach. If
+    x and y link, y's leader is thus in reach of x. Leaders joined before count
+    as one, so an n-gram with m sets yields fewer than 2 m edges.
     """
-    share = 64 * (100 - percent) // 100 + 16
-    gram, used, names, leaders = None, 0, [0] * 16, np.zeros((16, 64), np.uint8)
+    gram, used, names, leaders = None, 0, [0] * 16, np.zeros((16, GROUPS), np.int16)
     joined = np.zeros(16, np.int64)  # the first leader that each leader is joined to
     for batch in batches:
         grams, nodes, sizes = (batch[c].to_pylist() for c in ("gram", "node", "size"))
-        minima = np.frombuffer(b"".join(batch["minima"].to_pylist()), np.uint8).reshape(-1, 64)
+        points = np.frombuffer(b"".join(batch["point"].to_pylist()), np.uint8).reshape(-1, GROUPS).astype(np.int16)
         found = set()
-        for g, node, n, own in zip(grams, nodes, sizes, minima):
+        for g, node, n, own in zip(grams, nodes, sizes, points):
             if g != gram:
                 gram, used = g, 0
-            # A partner is at most 100 / percent times as large.
-            limit = min(share, difference_limit(n, n * 100 // percent, percent))
+            largest = n * 100 // percent  # a partner's size
+            limit = difference_limit(n, largest, percent)
+            reach = limit + difference_limit(largest, largest * 100 // percent, percent) // 2
             if used:
-                apart = (leaders[:used] != own).sum(1)
-                reached = np.unique(joined[:used][apart <= limit + limit // 2 + 1])
+                apart = np.abs(leaders[:used] - own).sum(1)
+                reached = np.unique(joined[:used][apart <= reach])
                 found.update((node, names[i]) for i in reached.tolist())
                 if len(reached) > 1:
                     joined[:used][np.isin(joined[:used], reached)] = reached[0]
@@ -176,9 +166,13 @@ def link_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     null or repeated. Null, empty and blank texts have no n-grams, no class and
     link with nothing. ``docs`` needs ``doc_id`` and ``text``.
     """
-    spark = docs.sparkSession
+    return link_rows(stored(numbered(docs.select("doc_id", "text"), "row"), "numbered-documents"), n, percent)
+
+
+def link_rows(rows: DataFrame, n: int, percent: int) -> DataFrame:
+    """``link_documents`` for stored rows that have their number in ``row``."""
+    spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
-    rows = numbered(docs.select("doc_id", "text"), "row")
 
     def describe(batches):
         rarity = np.zeros(RARITY_BUCKETS, np.int64)
@@ -188,15 +182,15 @@ def link_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
                 rarity += np.bincount((np.concatenate(sets) & np.uint64(RARITY_BUCKETS - 1)).astype(np.int64), minlength=RARITY_BUCKETS)
             yield pa.RecordBatch.from_arrays([
                 batch["row"], batch["doc_id"].cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([key_of(s) for s in sets], pa.int64()), pa.array([minima_of(s) for s in sets], pa.binary()),
+                pa.array([key_of(s) for s in sets], pa.int64()), pa.array([short_point(s) for s in sets], pa.binary()),
                 pa.nulls(len(sets), pa.int64())], names)
         used = np.flatnonzero(rarity)
         yield pa.RecordBatch.from_arrays([
             pa.nulls(len(used), pa.int64()), pa.nulls(len(used), pa.int64()), pa.array(rarity[used]),
             pa.nulls(len(used), pa.int64()), pa.nulls(len(used), pa.binary()), pa.array(used, pa.int64())], names)
 
-    names = ["row", "doc_id", "n_shingles", "node", "minima", "bucket"]
-    table = rows.mapInArrow(describe, "row long, doc_id long, n_shingles long, node long, minima binary, bucket long").checkpoint()
+    names = ["row", "doc_id", "n_shingles", "node", "point", "bucket"]
+    table = stored(rows.mapInArrow(describe, "row long, doc_id long, n_shingles long, node long, point binary, bucket long"), "set-points")
     members = table.filter("bucket is null").drop("bucket")
     rarity = np.zeros(RARITY_BUCKETS, np.int64)
     for r in table.filter("bucket is not null").groupBy("bucket").agg(F.sum("n_shingles").alias("n")).collect():
@@ -216,17 +210,17 @@ def link_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
             if grams:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(grams).view(np.int64)), pa.array(np.concatenate(nodes))], ["gram", "node"])
 
-    minima = members.groupBy("node").agg(F.first("n_shingles").alias("size"), F.first("minima").alias("minima"))
+    points = members.groupBy("node").agg(F.first("n_shingles").alias("size"), F.first("point").alias("point"))
     shared = (rows.mapInArrow(list_rarest, "gram long, node long").repartition("gram").sortWithinPartitions("gram")
               .mapInArrow(shared_rows, "gram long, node long"))
-    joined = (shared.join(minima, "node").repartition("gram").sortWithinPartitions("gram", "node")
+    joined = (shared.join(points, "node").repartition("gram").sortWithinPartitions("gram", "node")
               .mapInArrow(lambda batches: leader_edges(batches, percent), "a long, b long"))
     clusters = connected_components(joined).withColumnRenamed("component", "cluster")
 
     # One document per distinct set of a cluster, with its n-grams.
     wanted = members.join(clusters, "node").groupBy("cluster", "node").agg(F.min("row").alias("row"), F.first("n_shingles").alias("size"))
 
-    wanted = wanted.checkpoint()
+    wanted = stored(wanted, "clustered-sets")
     bit = F.col("row") % FILTER_BITS + 1
     bits = np.zeros((FILTER_BITS // 32768 + 1, 4096), np.uint8)
     # At most FILTER_BITS / 32768 rows of 4 KB.
@@ -256,15 +250,19 @@ def link_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     classes = connected_components(links)
     members = members.join(classes, "node", "left").withColumn("class", F.coalesce(
         "component", F.when(F.col("n_shingles") > 0, F.col("node"))))
-    smallest = members.filter("class is not null").groupBy("class").agg(F.min("doc_id").alias("component_id"))
-    return members.join(smallest, "class", "left").select(
-        "row", "doc_id", "n_shingles", F.when(F.col("class").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id"), "class")
+    members = stored(members.select("row", "doc_id", "n_shingles", "class"), "linked-documents")
+    smallest = members.filter("class is not null").groupBy("class").agg(F.min("doc_id").alias("component_id"), F.count(F.lit(1)).alias("group_size"))
+    alone = members.filter("class is null").withColumn("component_id", F.col("doc_id"))
+    return join_groups(members.filter("class is not null"), stored(smallest, "classes"), "class").drop("group_size").unionByName(alone).select(
+        "row", "doc_id", "n_shingles", "component_id", "class")
 
 
 def keep_one_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``docs`` with one row of each group of linked documents: that of the smallest ``doc_id``, then the first."""
     row = free_name(docs, "row")
-    found = link_documents(docs, n, percent).filter("n_shingles > 0")
+    rows = stored(numbered(docs, row), "numbered-documents")
+    found = stored(link_rows(rows.select(F.col(row).alias("row"), "doc_id", "text"), n, percent).filter("n_shingles > 0"), "linked-rows")
     best = found.groupBy("class").agg(F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("best"))
-    dropped = found.join(best, "class").filter("row != best").select(F.col("row").alias(row))
-    return numbered(docs, row).join(dropped, row, "left_anti").select(*docs.columns)
+    # Each row but its class's best goes, so only the best need to be known.
+    dropped = found.select("row").join(best.select(F.col("best").alias("row")), "row", "left_anti").select(F.col("row").alias(row))
+    return rows.join(dropped, row, "left_anti").select(*docs.columns)

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sentiment_engine.llm.native import stored
+from sentiment_engine.session import stored
 
 SHARD_ROWS = 16_384  # different vectors in one graph
 QUERY_ROWS = 32_768  # queries that one task answers

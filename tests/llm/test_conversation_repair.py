@@ -5,7 +5,7 @@ import heapq
 import random
 
 from sentiment_engine.llm import conversation_repair as repair
-from sentiment_engine.llm.native import stored
+from sentiment_engine.session import stored
 
 NEXT = {"start": {"s": "system", "u": "user"}, "system": {"u": "user"}, "user": {"a": "assistant"}, "assistant": {"u": "user"}}
 SCHEMA = "conv_id long, turn long, role string, text string, audit int, digest string"

@@ -6,6 +6,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -304,3 +305,88 @@ def test_updated_articles_and_quotations_stay(spark):
     rows = [(i, f"http://news.example/{i}", menu + "".join(f"<p>{t}</p>" for t in text)) for i, text in enumerate(texts)]
     found = page_text.extract_pages(spark.createDataFrame(rows, "page_id long, url string, html string"))
     assert {r["page_id"]: r["text"] for r in found.collect()} == {i: " ".join(text) for i, text in enumerate(texts)}
+
+
+# Opening words of well-known licenses, and short notices as projects write them.
+NOTICES = {
+    "GPLv3": "gpl-3", "under AGPLv3 terms": "agpl-3", "GNU GPL version 3": "gpl-3", "GPL-2": "gpl-2", "LGPLv2.1": "lgpl", "PSF License": "psf-2",
+    "License: MIT": "mit", 'license = "Apache-2.0"': "apache-2", "License: BSD-3-Clause": "bsd-3", "the Eclipse Public License - v 2.0": "epl-2",
+    "Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated documentation files": "mit",
+    "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted": "isc",
+    "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that": "bsd",
+    "https://www.gnu.org/licenses/agpl-3.0.html": "agpl-3", "CC-BY-SA 4.0": "cc-by-sa", "Creative Commons Attribution-ShareAlike 4.0": "cc-by-sa",
+}
+
+
+def test_license_notices(spark):
+    rows = spark.createDataFrame(list(enumerate(NOTICES)), "doc_id long, text string")
+    found = dict(licenses.scan_licenses(rows).select("doc_id", "labels").collect())
+    assert {text: found[i] for i, text in enumerate(NOTICES)} == NOTICES
+    plain = spark.createDataFrame([(1, "mit der Lizenz zum Lesen: a license to read, as is the public domain of ideas")], "doc_id long, text string")
+    assert licenses.scan_licenses(plain).first()["labels"] == ""
+
+
+def test_no_keyword_keeps_a_rule_from_its_own_notices():
+    for notice in NOTICES:
+        low = re.sub(r"\s+", " ", notice.lower())
+        matching = [gate for _, gate, pattern, *_ in licenses.rule_table() if re.search(pattern.replace(licenses.WORD, r"[A-Za-z0-9\x80-\U0010ffff]"), notice)]
+        assert matching and all(gate in low for gate in matching) and any(word in low for word in licenses.KEYWORDS)
+
+
+def test_many_matches_in_one_text(spark):
+    from sentiment_engine.llm.native import match_spans
+
+    rng = random.Random(3)
+    texts = ["".join(rng.choice("ab é1") for _ in range(rng.randrange(60))) for _ in range(80)] + ["10.0.0.1 é " * 100_000]
+    found = spark.createDataFrame(list(enumerate(texts)), "id int, text string").select(
+        "id", match_spans(F.col("text"), F.lit(r"[a-z]b?|[0-9]+(?:\.[0-9]+)*")).alias("spans")).orderBy("id").collect()
+    for text, row in zip(texts, found):
+        expected = [(*m.span(), m[0]) for m in re.finditer(r"[a-z]b?|[0-9]+(?:\.[0-9]+)*", text)]
+        assert [tuple(s) for s in row["spans"]] == expected
+
+
+def test_rows_keep_their_numbers_when_cores_change(spark, tmp_path):
+    """Spark splits small files by the number of cores, which may change while a job runs."""
+    texts = [f"{PLAIN} number {i % 500}" for i in range(1000)]
+    spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string").repartition(7).write.parquet(str(tmp_path / "docs"))
+    settings = {"spark.sql.files.openCostInBytes": "1000", "spark.sql.leafNodeDefaultParallelism": "2"}
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for drop, kept in ((exact_copies.drop_copies, 500), (near_copies.keep_one_each, 1)):
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            result = drop(spark.read.parquet(str(tmp_path / "docs")))
+            spark.conf.set("spark.sql.leafNodeDefaultParallelism", "13")
+            assert result.count() == kept
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value) if value is not None else spark.conf.unset(key)
+
+
+@pytest.mark.parametrize("percent", [80, 90])
+def test_sets_at_the_limit_are_always_joined(percent):
+    """Pairs of exactly the least similarity, among others of the same n-gram, end up joined in any order."""
+    rng = np.random.default_rng(percent)
+    for size in [*range(percent, 400, 37), 900]:
+        sets, wanted = [], []
+        for _ in range(6):
+            own = rng.integers(0, 2**63, size).astype(np.uint64)
+            other = size * percent // 100  # a subset of just enough members
+            while other * 100 < size * percent:
+                other += 1
+            wanted.append((len(sets), len(sets) + 1))
+            sets += [np.unique(own), np.unique(own[:other])]
+            swapped = size * (100 - percent) // (100 + percent)  # as many members replaced as may be
+            wanted.append((len(sets) - 2, len(sets)))
+            sets.append(np.unique(np.concatenate([own[swapped:], rng.integers(0, 2**63, swapped).astype(np.uint64)])))
+        order = rng.permutation(len(sets))
+        batch = pa.RecordBatch.from_arrays([pa.array(np.zeros(len(sets), np.int64)), pa.array(order), pa.array([len(sets[i]) for i in order]),
+                                            pa.array([near_copies.short_point(sets[i]) for i in order])], ["gram", "node", "size", "point"])
+        root = list(range(len(sets)))
+        find = lambda i: i if root[i] == i else find(root[i])
+        for edges in near_copies.leader_edges(iter([batch]), percent):
+            for a, b in zip(edges["a"].to_pylist(), edges["b"].to_pylist()):
+                root[find(a)] = find(b)
+        for a, b in wanted:
+            shared = len(np.intersect1d(sets[a], sets[b]))
+            assert 100 * shared < percent * (len(sets[a]) + len(sets[b]) - shared) or find(a) == find(b)
