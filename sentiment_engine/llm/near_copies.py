@@ -9,8 +9,10 @@ are dismissed by their points alone.
    cannot avoid sharing one of. (Rarity only orders the n-grams; any order
    gives right results.)
 2. Within each list, sets are compared with a growing number of leaders by
-   their points. Linked sets have near points, so two of them end up joined
-   through a leader, and a crowd of near copies needs only a few leaders.
+   their smallest member in each of 128 ranges of hashes. A member in which two
+   sets differ changes one range at most, so linked sets differ in few. Two
+   sets that link end up joined through a leader, and a crowd of near copies
+   needs only a few leaders.
 3. Sets joined this way form small clusters. A cluster's points are searched
    as a tree of boxes, and surviving pairs are verified on the sets
    themselves. Large clusters are cut into parts that are compared pairwise.
@@ -18,7 +20,9 @@ are dismissed by their points alone.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -31,7 +35,8 @@ from sentiment_engine.llm.native import free_name, join_groups, numbered
 from sentiment_engine.llm.words import BETWEEN_SPACES, hash_words, mix, small_batches
 from sentiment_engine.session import ensure_checkpoint_dir, stored
 
-GROUPS = 128  # coordinates of a point
+GROUPS = 64  # coordinates of a point
+RANGES = 128  # of hashes, whose smallest members are compared
 LEAF = 64  # points under one box
 RARITY_BUCKETS = 1 << 16  # counters that order n-grams by rarity
 FILTER_BITS = 50_000_017  # rows that a filter sent to all tasks tells apart, in 6 MB; with more rows it lets more through
@@ -70,9 +75,26 @@ def difference_limit(size_a, size_b, percent: int):
     return (100 - percent) * (size_a + size_b) // (100 + percent)
 
 
-def short_point(grams: np.ndarray) -> bytes:
-    """A set's point in one byte per coordinate. Greater counts are cut off, which brings points nearer but never apart."""
-    return np.minimum(point_of(grams), 255).astype(np.uint8).tobytes()
+def minima_of(grams: np.ndarray) -> bytes:
+    """One byte of the smallest member in each of RANGES equal ranges; 0 for an empty range."""
+    at = np.append(np.searchsorted(grams, np.arange(RANGES, dtype=np.uint64) << np.uint64(57)), len(grams))
+    found = at[1:] > at[:-1]
+    out = np.zeros(RANGES, np.uint8)
+    out[found] = (grams[at[:-1][found]] >> np.uint64(30)).astype(np.uint8)
+    return out.tobytes()
+
+
+@lru_cache
+def most_ranges(percent: int) -> int:
+    """Ranges in which two linked sets can differ: more happen once in 10^12 pairs, like an equal hash of different n-grams.
+
+    Each range differs with a chance of at most one less the similarity.
+    """
+    chance, left, k = 1 - percent / 100, 1.0, 0
+    while left > 1e-12:
+        left -= math.comb(RANGES, k) * chance**k * (1 - chance) ** (RANGES - k)
+        k += 1
+    return k
 
 
 def shared_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,27 +108,27 @@ def shared_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def leader_edges(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """Join the sets under each n-gram through leaders; rows come sorted by n-gram.
 
-    A member in which two sets differ moves their points apart by one at most,
-    so the distance of linked sets' points is bounded by their sizes. A set
-    becomes a leader unless one is within half of that bound. Every leader
-    within the bound and half of the largest partner's is in a set's reach. If
-    x and y link, y's leader is thus in reach of x. Leaders joined before count
-    as one, so an n-gram with m sets yields fewer than 2 m edges.
+    Linked sets differ in at most ``limit`` ranges: no more than the members in
+    which they differ, and no more than ``most_ranges``. A set becomes a leader
+    unless one is within half of that. Every leader within the limit and half
+    of the largest partner's is in a set's reach. If x and y link, y's leader
+    is thus in reach of x. Leaders joined before count as one, so an n-gram
+    with m sets yields fewer than 2 m edges.
     """
-    gram, used, names, leaders = None, 0, [0] * 16, np.zeros((16, GROUPS), np.int16)
+    gram, used, names, leaders = None, 0, [0] * 16, np.zeros((16, RANGES), np.uint8)
     joined = np.zeros(16, np.int64)  # the first leader that each leader is joined to
     for batch in batches:
         grams, nodes, sizes = (batch[c].to_pylist() for c in ("gram", "node", "size"))
-        points = np.frombuffer(b"".join(batch["point"].to_pylist()), np.uint8).reshape(-1, GROUPS).astype(np.int16)
+        minima = np.frombuffer(b"".join(batch["minima"].to_pylist()), np.uint8).reshape(-1, RANGES)
         found = set()
-        for g, node, n, own in zip(grams, nodes, sizes, points):
+        for g, node, n, own in zip(grams, nodes, sizes, minima):
             if g != gram:
                 gram, used = g, 0
             largest = n * 100 // percent  # a partner's size
-            limit = difference_limit(n, largest, percent)
-            reach = limit + difference_limit(largest, largest * 100 // percent, percent) // 2
+            limit = min(difference_limit(n, largest, percent), most_ranges(percent))
+            reach = limit + min(difference_limit(largest, largest * 100 // percent, percent), most_ranges(percent)) // 2
             if used:
-                apart = np.abs(leaders[:used] - own).sum(1)
+                apart = (leaders[:used] != own).sum(1)
                 reached = np.unique(joined[:used][apart <= reach])
                 found.update((node, names[i]) for i in reached.tolist())
                 if len(reached) > 1:
@@ -182,15 +204,15 @@ def link_rows(rows: DataFrame, n: int, percent: int) -> DataFrame:
                 rarity += np.bincount((np.concatenate(sets) & np.uint64(RARITY_BUCKETS - 1)).astype(np.int64), minlength=RARITY_BUCKETS)
             yield pa.RecordBatch.from_arrays([
                 batch["row"], batch["doc_id"].cast(pa.int64()), pa.array([len(s) for s in sets], pa.int64()),
-                pa.array([key_of(s) for s in sets], pa.int64()), pa.array([short_point(s) for s in sets], pa.binary()),
+                pa.array([key_of(s) for s in sets], pa.int64()), pa.array([minima_of(s) for s in sets], pa.binary()),
                 pa.nulls(len(sets), pa.int64())], names)
         used = np.flatnonzero(rarity)
         yield pa.RecordBatch.from_arrays([
             pa.nulls(len(used), pa.int64()), pa.nulls(len(used), pa.int64()), pa.array(rarity[used]),
             pa.nulls(len(used), pa.int64()), pa.nulls(len(used), pa.binary()), pa.array(used, pa.int64())], names)
 
-    names = ["row", "doc_id", "n_shingles", "node", "point", "bucket"]
-    table = stored(rows.mapInArrow(describe, "row long, doc_id long, n_shingles long, node long, point binary, bucket long"), "set-points")
+    names = ["row", "doc_id", "n_shingles", "node", "minima", "bucket"]
+    table = stored(rows.mapInArrow(describe, "row long, doc_id long, n_shingles long, node long, minima binary, bucket long"), "set-minima")
     members = table.filter("bucket is null").drop("bucket")
     rarity = np.zeros(RARITY_BUCKETS, np.int64)
     for r in table.filter("bucket is not null").groupBy("bucket").agg(F.sum("n_shingles").alias("n")).collect():
@@ -210,10 +232,10 @@ def link_rows(rows: DataFrame, n: int, percent: int) -> DataFrame:
             if grams:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(grams).view(np.int64)), pa.array(np.concatenate(nodes))], ["gram", "node"])
 
-    points = members.groupBy("node").agg(F.first("n_shingles").alias("size"), F.first("point").alias("point"))
+    minima = members.groupBy("node").agg(F.first("n_shingles").alias("size"), F.first("minima").alias("minima"))
     shared = (rows.mapInArrow(list_rarest, "gram long, node long").repartition("gram").sortWithinPartitions("gram")
               .mapInArrow(shared_rows, "gram long, node long"))
-    joined = (shared.join(points, "node").repartition("gram").sortWithinPartitions("gram", "node")
+    joined = (shared.join(minima, "node").repartition("gram").sortWithinPartitions("gram", "node")
               .mapInArrow(lambda batches: leader_edges(batches, percent), "a long, b long"))
     clusters = connected_components(joined).withColumnRenamed("component", "cluster")
 

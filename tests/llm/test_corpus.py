@@ -381,7 +381,7 @@ def test_sets_at_the_limit_are_always_joined(percent):
             sets.append(np.unique(np.concatenate([own[swapped:], rng.integers(0, 2**63, swapped).astype(np.uint64)])))
         order = rng.permutation(len(sets))
         batch = pa.RecordBatch.from_arrays([pa.array(np.zeros(len(sets), np.int64)), pa.array(order), pa.array([len(sets[i]) for i in order]),
-                                            pa.array([near_copies.short_point(sets[i]) for i in order])], ["gram", "node", "size", "point"])
+                                            pa.array([near_copies.minima_of(sets[i]) for i in order])], ["gram", "node", "size", "minima"])
         root = list(range(len(sets)))
         find = lambda i: i if root[i] == i else find(root[i])
         for edges in near_copies.leader_edges(iter([batch]), percent):
