@@ -233,9 +233,11 @@ def link_rows(rows: DataFrame, n: int, percent: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(grams).view(np.int64)), pa.array(np.concatenate(nodes))], ["gram", "node"])
 
     minima = members.groupBy("node").agg(F.first("n_shingles").alias("size"), F.first("minima").alias("minima"))
-    shared = (rows.mapInArrow(list_rarest, "gram long, node long").repartition("gram").sortWithinPartitions("gram")
-              .mapInArrow(shared_rows, "gram long, node long"))
-    joined = (shared.join(minima, "node").repartition("gram").sortWithinPartitions("gram", "node")
+    shared = stored(rows.mapInArrow(list_rarest, "gram long, node long").repartition("gram").distinct().sortWithinPartitions("gram")
+                    .mapInArrow(shared_rows, "gram long, node long"), "shared-grams")
+    # Near copies share many rare n-grams. Of those that list the same sets, one is enough.
+    lists = shared.groupBy("gram").agg(F.bit_xor(F.xxhash64("node")).alias("sets"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    joined = (shared.join(lists.groupBy("sets", "n").agg(F.min("gram").alias("gram")), "gram", "left_semi").join(minima, "node").repartition("gram").sortWithinPartitions("gram", "node")
               .mapInArrow(lambda batches: leader_edges(batches, percent), "a long, b long"))
     clusters = connected_components(joined).withColumnRenamed("component", "cluster")
 

@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BATCH_BYTES = 4 << 20  # documents handled together, so memory stays bounded
+BATCH_BYTES = 2 << 20  # documents handled together, so memory stays bounded
 BLOCK_BYTES = 1 << 20  # bytes hashed together; long documents are cut between words
 FACTOR = 0x9E3779B97F4A7C15
 
