@@ -8,6 +8,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+STORED_BLOCK = 32 << 20  # bytes of a stored table that a writing task holds in memory
+
+
 def build_session(app_name: str = "sentiment_engine", master: str | None = None,
                   shuffle_partitions: int | None = None) -> SparkSession:
     """Return a session configured for the jobs in this package.
@@ -70,7 +73,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     Later steps then neither compute it again nor see other rows if executors are lost.
     """
     path = fresh_path(df.sparkSession, "tables", name)
-    df.write.parquet(path)
+    df.write.option("parquet.block.size", STORED_BLOCK).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
