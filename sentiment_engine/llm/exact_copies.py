@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sentiment_engine.llm.native import free_name, join_groups, numbered
+from sentiment_engine.llm.native import free_name, join_groups, lasting_numbers, numbered
 from sentiment_engine.session import stored
 
 WHITE_SPACE = r"[\x20\x09-\x0D]++"
@@ -80,9 +80,12 @@ def group_rows(docs: DataFrame) -> DataFrame:
                     (F.col("row") == F.col("best.row")).alias("kept"), "text_sha256"))
 
 
-def drop_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay when each group of equal texts keeps one row, all columns unchanged."""
+def drop_copies(docs: DataFrame, as_read: bool = False) -> DataFrame:
+    """The rows of ``docs`` that stay when each group of equal texts keeps one row, all columns unchanged.
+
+    ``as_read`` says that ``docs`` comes straight from files (see ``lasting_numbers``).
+    """
     row = free_name(docs, "row")
-    rows = stored(numbered(docs, row), "numbered-documents")
+    rows = lasting_numbers(docs, row, as_read)
     dropped = group_rows(rows.select(F.col(row).alias("row"), "doc_id", "text")).filter(~F.col("kept")).select(F.col("row").alias(row))
     return rows.join(dropped, row, "left_anti").select(*docs.columns)

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sentiment_engine.session import stored
+
 SPANS = "array<struct<start:int,end:int,value:string>>"
 
 
@@ -66,6 +68,25 @@ def numbered(df: DataFrame, name: str) -> DataFrame:
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
+def lasting_numbers(df: DataFrame, name: str, as_read: bool) -> DataFrame:
+    """Number the rows so that they keep their numbers however often they are read.
+
+    With ``as_read``, ``df`` must be a Parquet table just as read from files,
+    at most with columns or rows left out. A row's number is then its file's and
+    its place there. Anything else is numbered once and stored.
+    """
+    if not as_read:
+        return stored(numbered(df, name), "numbered-rows")
+    # Spark writes the slashes behind a scheme in two ways.
+    path = lambda c: F.regexp_replace(c, r"^([A-Za-z0-9+.-]+):/+", "$1:/")
+    files = df.sparkSession.createDataFrame(list(enumerate(sorted(df.inputFiles()))), "number long, path string")
+    place, file, number = (free_name(df, f"{name}_{c}") for c in ("place", "file", "number"))
+    rows = df.select("*", F.col("_metadata.row_index").alias(place), path(F.col("_metadata.file_path")).alias(file))
+    known = rows.join(F.broadcast(files.select(F.col("number").alias(number), path(F.col("path")).alias(file))), file, "left")
+    return known.withColumn(name, F.when(F.col(number).isNull(), F.raise_error(F.lit("a row comes from an unknown file")).cast("long"))
+                            .otherwise(F.shiftleft(number, 33) + F.col(place))).select(*df.columns, name)
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
     """Join each of ``rows`` with its group's row; ``groups`` has ``key`` and ``group_size``, its number of rows.
 

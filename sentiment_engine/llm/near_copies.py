@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sentiment_engine.llm.components import connected_components
-from sentiment_engine.llm.native import free_name, join_groups, numbered
+from sentiment_engine.llm.native import free_name, join_groups, lasting_numbers
 from sentiment_engine.llm.words import BETWEEN_SPACES, hash_words, mix, small_batches
 from sentiment_engine.session import ensure_checkpoint_dir, stored
 
@@ -178,7 +178,7 @@ def link_sets(names: np.ndarray, sets: list[np.ndarray], side: np.ndarray, perce
     return links
 
 
-def link_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+def link_documents(docs: DataFrame, n: int = 5, percent: int = 80, as_read: bool = False) -> DataFrame:
     """One row per input row: ``row``, ``doc_id``, ``n_shingles``, ``component_id`` and ``class``.
 
     Two documents link if their sets' Jaccard similarity is at least
@@ -186,13 +186,14 @@ def link_documents(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     reachable by links, itself included (null only if all are null). Rows that
     reach each other share a ``class``, which no others have, even if ids are
     null or repeated. Null, empty and blank texts have no n-grams, no class and
-    link with nothing. ``docs`` needs ``doc_id`` and ``text``.
+    link with nothing. ``docs`` needs ``doc_id`` and ``text``; ``as_read`` says
+    that it comes straight from files (see ``lasting_numbers``).
     """
-    return link_rows(stored(numbered(docs.select("doc_id", "text"), "row"), "numbered-documents"), n, percent)
+    return link_rows(lasting_numbers(docs.select("doc_id", "text"), "row", as_read), n, percent)
 
 
 def link_rows(rows: DataFrame, n: int, percent: int) -> DataFrame:
-    """``link_documents`` for stored rows that have their number in ``row``."""
+    """``link_documents`` for rows that always have the same number in ``row``."""
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
 
@@ -281,10 +282,10 @@ def link_rows(rows: DataFrame, n: int, percent: int) -> DataFrame:
         "row", "doc_id", "n_shingles", "component_id", "class")
 
 
-def keep_one_each(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+def keep_one_each(docs: DataFrame, n: int = 5, percent: int = 80, as_read: bool = False) -> DataFrame:
     """``docs`` with one row of each group of linked documents: that of the smallest ``doc_id``, then the first."""
     row = free_name(docs, "row")
-    rows = stored(numbered(docs, row), "numbered-documents")
+    rows = lasting_numbers(docs, row, as_read)
     found = stored(link_rows(rows.select(F.col(row).alias("row"), "doc_id", "text"), n, percent).filter("n_shingles > 0"), "linked-rows")
     best = found.groupBy("class").agg(F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("best"))
     # Each row but its class's best goes, so only the best need to be known.

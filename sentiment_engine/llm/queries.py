@@ -38,7 +38,7 @@ def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """For each document, the group of documents that share nine tenths of their word triples."""
-    return near_copies.link_documents(table(spark, folder, "documents"), n=3, percent=90).drop("row", "class")
+    return near_copies.link_documents(table(spark, folder, "documents"), n=3, percent=90, as_read=True).drop("row", "class")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +62,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of each web page and its length."""
-    return page_text.extract_pages(table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+    return page_text.extract_pages(table(spark, folder, "pages"), as_read=True).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Corpus operators against brute force, round trips and held-out accuracy on small made-up rows."""
 
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -352,12 +353,12 @@ def test_rows_keep_their_numbers_when_cores_change(spark, tmp_path):
     settings = {"spark.sql.files.openCostInBytes": "1000", "spark.sql.leafNodeDefaultParallelism": "2"}
     before = {key: spark.conf.get(key, None) for key in settings}
     try:
-        for drop, kept in ((exact_copies.drop_copies, 500), (near_copies.keep_one_each, 1)):
+        for drop, as_read in itertools.product((exact_copies.drop_copies, near_copies.keep_one_each), (False, True)):
             for key, value in settings.items():
                 spark.conf.set(key, value)
-            result = drop(spark.read.parquet(str(tmp_path / "docs")))
+            result = drop(spark.read.parquet(str(tmp_path / "docs")), as_read=as_read)
             spark.conf.set("spark.sql.leafNodeDefaultParallelism", "13")
-            assert result.count() == kept
+            assert result.count() == (500 if drop is exact_copies.drop_copies else 1)
     finally:
         for key, value in before.items():
             spark.conf.set(key, value) if value is not None else spark.conf.unset(key)
