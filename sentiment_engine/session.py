@@ -71,9 +71,10 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a table once to the shared folder and return it as read from there.
 
     Later steps then neither compute it again nor see other rows if executors are lost.
+    Zstandard gives its native memory back at once, unlike Spark's default codec.
     """
     path = fresh_path(df.sparkSession, "tables", name)
-    df.write.option("parquet.block.size", STORED_BLOCK).parquet(path)
+    df.write.options(**{"parquet.block.size": STORED_BLOCK, "compression": "zstd"}).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
