@@ -98,7 +98,8 @@ def count_daily_sentiment(stream: DataFrame, table: str, keys: str, checkpoint:
     """
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = (batch.select("review_id", "ingested_at", "created_at", "text", "rating")
+        usable = F.col("text").isNotNull() & usable_rating("rating")
+        rows = (batch.select("review_id", "ingested_at", "created_at", "rating", usable.alias("usable"))
                 .withColumn("ingest_day", utc_day("ingested_at")).dropDuplicates(["review_id", "ingested_at"]))
         if batch_id:
             first, last = rows.agg(F.min("ingest_day"), F.max("ingest_day")).first()
@@ -107,9 +108,10 @@ def count_daily_sentiment(stream: DataFrame, table: str, keys: str, checkpoint:
                     .filter((F.col("batch_id") < batch_id) & F.col("ingest_day").between(first, last)))
             rows = rows.join(seen.drop("batch_id"), ["review_id", "ingested_at", "ingest_day"], "left_anti")
         rows.persist()
-        rows.select("review_id", "ingested_at", "ingest_day").write.mode("overwrite").partitionBy("ingest_day").parquet(_batch_dir(keys, batch_id))
+        # Each task writes few days, so there is about one file a day and not one for each task and day.
+        rows.select("review_id", "ingested_at", "ingest_day").repartitionByRange("ingest_day", "review_id").write.mode("overwrite").partitionBy("ingest_day").parquet(_batch_dir(keys, batch_id))
         late = (F.unix_micros("ingested_at") - F.unix_micros("created_at")) > F.lit(LATE_HOURS * 3_600_000_000)
-        counts = (rows.filter(F.col("text").isNotNull() & usable_rating("rating")).groupBy(utc_day("created_at").alias("day"))
+        counts = (rows.filter("usable").groupBy(utc_day("created_at").alias("day"))
                   .agg(F.count(F.when(~late, 1)).alias("reviews"),
                        F.count(F.when(~late & (F.col("rating") >= 3), 1)).alias("positive"),
                        F.count(F.when(late, 1)).alias("late_rows")))

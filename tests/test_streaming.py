@@ -111,3 +111,15 @@ def test_alerts_are_the_same_whatever_the_batches(spark):
                 jobs.alert_downturns(jobs.read_stream(spark, f"{base}/landing", part.schema, "*.parquet"), f"{base}/table", f"{base}/checkpoint")
         got = jobs.read_batches(spark, f"{base}/table").select("product_id", "review_id", "alerted_at", "positive")
         assert sorted(map(tuple, got.collect())) == sorted(expected)
+
+
+def test_daily_keys_take_few_files(spark):
+    """Ten days of made-up reviews, which every task of a batch has some of."""
+    base = tempfile.mkdtemp(prefix="daily-files-")
+    at = F.timestamp_seconds(F.lit(1_700_000_000) + F.col("id") % 10 * 86_400)
+    rows = spark.range(2000).select(F.col("id").alias("review_id"), at.alias("ingested_at"), at.alias("created_at"), F.lit("fine").alias("text"), F.lit(5.0).alias("rating"))
+    rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in REVIEWS_SCHEMA]).write.parquet(f"{base}/in")
+    jobs.count_daily_sentiment(jobs.read_stream(spark, f"{base}/in", REVIEWS_SCHEMA), f"{base}/table", f"{base}/keys", f"{base}/checkpoint")
+    files = [name for _, _, names in os.walk(f"{base}/keys") for name in names if name.endswith(".parquet")]
+    assert len(files) <= 10 + int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert {r["reviews"] for r in jobs.daily_totals(spark, f"{base}/table").collect()} == {200}
