@@ -87,3 +87,14 @@ def test_shards_train_apart_and_scores_ignore_batches(spark):
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
     assert scores[0] == scores[1]
+
+
+def test_shared_padding_gives_the_gradient_of_single_rows():
+    ids = np.array([[0, 0, 0, 0], [0, 0, 3, 1], [2, 0, 1, 4], [0, 0, 0, 5]])
+    y = np.array([1, 0, 1, 0], np.float32)
+    layout = nets.lstm_layout(6, 3, 4)
+    w = nets.lstm_init(layout, 1).astype(np.float64)
+    rows = [nets.lstm_grad(layout, w, ids[i:i + 1], y[i:i + 1]) for i in range(4)]
+    loss, grad = nets.lstm_grad(layout, w, ids, y)
+    assert abs(loss - np.mean([r[0] for r in rows])) < 1e-9
+    np.testing.assert_allclose(grad, np.mean([r[1] for r in rows], axis=0), atol=1e-7)
