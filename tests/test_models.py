@@ -1,8 +1,10 @@
 """The networks learn, and saved pipelines score exactly as before saving."""
 
 import tempfile
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 
 from sentiment_engine.ml import nets
@@ -98,3 +100,20 @@ def test_shared_padding_gives_the_gradient_of_single_rows():
     loss, grad = nets.lstm_grad(layout, w, ids, y)
     assert abs(loss - np.mean([r[0] for r in rows])) < 1e-9
     np.testing.assert_allclose(grad, np.mean([r[1] for r in rows], axis=0), atol=1e-7)
+
+
+def test_scoring_many_long_texts_needs_little_memory():
+    spec = NetSpec("lstm")
+    ids = np.full((3000, 100), 7)
+    tracemalloc.start()
+    scores = spec.forward(spec.init(1).astype(np.float64), ids)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(scores) == 3000 and peak < 200e6
+
+
+def test_packed_rows_keep_every_input():
+    for spec, rows in ((NetSpec("dense", inputs=4), [[0, 1.5, 0, -2], [0, 0, 0, 0]]), (NetSpec("lstm"), [[0, 0, 7], [0, 0, 0]])):
+        packed = spec.pack(pa.array(rows))
+        assert spec.unpack(packed).tolist() == rows
+        assert sum(len(c) for c in packed.field("cells").to_pylist()) == 8 * np.count_nonzero(rows)
