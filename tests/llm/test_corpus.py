@@ -391,3 +391,14 @@ def test_sets_at_the_limit_are_always_joined(percent):
         for a, b in wanted:
             shared = len(np.intersect1d(sets[a], sets[b]))
             assert 100 * shared < percent * (len(sets[a]) + len(sets[b]) - shared) or find(a) == find(b)
+
+
+def test_all_texts_place_the_centroids(spark):
+    # Made-up words of random letters.
+    random = np.random.default_rng(3)
+    texts = ["".join(random.choice(list("abcdefgh "), 40)) for _ in range(2000)]
+    model = language_id.fit_languages(spark.createDataFrame([("x", t) for t in texts], "lang string, text string"))
+    vectors = model.vectors(np.array(list(language_id.triple_counts(texts)), np.float32))
+    nearest = (vectors @ model.centroids.T).argmax(1)
+    for i, centroid in enumerate(model.centroids):
+        assert language_id.unit(vectors[nearest == i].mean(0)) @ centroid > 0.99
