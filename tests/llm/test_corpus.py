@@ -402,3 +402,21 @@ def test_all_texts_place_the_centroids(spark):
     nearest = (vectors @ model.centroids.T).argmax(1)
     for i, centroid in enumerate(model.centroids):
         assert language_id.unit(vectors[nearest == i].mean(0)) @ centroid > 0.99
+
+
+def test_centroids_move_in_few_jobs(spark):
+    # Made-up words; the sums must arrive together, not in a job for each partition.
+    docs = spark.createDataFrame([(lang, f"{word} {i}") for lang, word in (("x", "kala"), ("y", "tomu")) for i in range(20)], "lang string, text string")
+    model = language_id.fit_languages(docs)
+    kept = {k: spark.conf.get(k) for k in ("spark.sql.adaptive.coalescePartitions.enabled", "spark.sql.shuffle.partitions")}
+    try:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+        spark.conf.set("spark.sql.shuffle.partitions", "40")
+        spark.sparkContext.setJobGroup("centroids", "")
+        moved = language_id.move_centroids(docs, model)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        for k, v in kept.items():
+            spark.conf.set(k, v)
+    assert moved.shape == model.centroids.shape
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("centroids")) < 10
