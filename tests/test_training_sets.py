@@ -27,3 +27,18 @@ def test_sequence_rows_cap_and_encode(spark, data_dir):
     assert rows.filter(F.col("split") == "test").count() == 100
     ids = {r["token_id"] for r in vocab.collect()}
     assert min(ids) == 2 and max(ids) == len(ids) + 1
+
+
+def test_feature_lines_are_read_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = [(i, f"(1000,[{i},999],[1.5,{i}.0])", str(i % 2)) for i in range(40)]
+    lines = spark.createDataFrame(rows, "line_no long, features string, label string").mapInPandas(count, "line_no long, features string, label string")
+    found = prepared_dense_rows(lines).collect()
+    assert len(found) == 40 and read.value == 40
+    assert all({k: v for k, v in enumerate(r["features"]) if v} == {k: v for k, v in ((r["line_no"], 1.5), (999, float(r["line_no"]))) if v} for r in found)
