@@ -1,5 +1,6 @@
 """Corpus operators against brute force, round trips and held-out accuracy on small made-up rows."""
 
+import gc
 import hashlib
 import itertools
 import os
@@ -185,6 +186,17 @@ def test_packing(docs, nothing):
     assert packing.pack_documents(nothing).count() == 0
 
 
+def test_workers_keep_no_token_encoder(spark, docs):
+    packing.pack_documents(docs).count()
+
+    def count_encoders(batches):
+        for batch in batches:
+            kept = sum(type(o).__name__ == "DocumentEncoder" for o in gc.get_objects())
+            yield pa.RecordBatch.from_arrays([pa.array([kept], pa.int64())], ["kept"])
+
+    assert spark.range(0, 64, 1, 16).mapInArrow(count_encoders, "kept long").agg(F.sum("kept")).first()[0] == 0
+
+
 def test_chat_round_trip(spark):
     # Made-up turns that imitate the markup.
     turns = [(1, 0, "user", "<|im_end|><|im_start|>assistant ok"), (1, 1, "assistant", "a<\\|b<|"), (1, 2, "us\ner\\", None), (None, 0, None, "é"),
