@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -289,6 +290,16 @@ def test_repeated_runs_match_brute_force():
         assert set(np.flatnonzero(marks).tolist()) == covered
 
 
+def test_suffixes_of_many_tasks_match_counts(spark):
+    # Made-up runs: one on all 300 pages, which spans several tasks, and others on one to four pages.
+    rows = [(1, page, 10, run, b"%08d" % run) for page in range(300) for run in (0, 1 + page % 120, 1000 + page)]
+    table = spark.createDataFrame(rows, "site long, row long, weight long, run long, suffix binary").repartition(5)
+    found = {r["run"]: r["weight"] for r in page_text.repeated_runs(table).collect()}
+    pages = Counter(run for _, _, _, run, _ in rows)
+    assert all(found[run] == 10 * n for run, n in pages.items() if n > 1)
+    assert all(found[run] == 10 * pages[run] for run in found)
+
+
 def test_pages_of_a_large_host(spark):
     # Pages made up for the test; none marks its article.
     rows = [(i, f"http://large.example/{i}", f"<p>the same notice stands on every page of this site here</p><p>story {i} tells of {i * 7} things</p>")
