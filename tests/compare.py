@@ -64,3 +64,10 @@ def assert_same_rows(spark_df, duck_df: DuckResult):
                 assert abs(u - v) <= 1e-6 * max(1.0, abs(u)), (x, y)
             else:
                 assert u == v, (x, y)
+
+
+def moved_before_grouping(df) -> bool:
+    """Whether rows leave the task that read them before anything groups them."""
+    plan = df._jdf.queryExecution().executedPlan().toString().splitlines()
+    last = lambda word: max(i for i, line in enumerate(plan) if word in line)
+    return last("Exchange") > last("Aggregate")

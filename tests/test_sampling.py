@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from sentiment_engine.operators import sampling
 
+from .compare import moved_before_grouping
+
 
 def table(spark, pos, neg, parts=1):
     rows = [(i, 1) for i in range(pos)] + [(1000 + i, 0) for i in range(neg)]
@@ -58,3 +60,10 @@ def test_copies_are_drawn_one_by_one(spark):
     assert 800 < n_hot < 1200
     again = sampling.bernoulli_copies(df.repartition(5), 0.1, 42, "t", ["k"])
     assert again.filter(F.col("k") == 1).count() == n_hot and again.count() == kept.count()
+
+
+def test_copies_of_one_large_file_are_not_sorted_where_they_are_read(spark):
+    df = spark.createDataFrame([(i // 2, "same") for i in range(40)], "k long, v string").coalesce(1)
+    numbered = sampling.number_copies(df, ["k"])
+    assert moved_before_grouping(numbered)
+    assert sorted(map(tuple, numbered.collect())) == [(k, "same", copy) for k in range(20) for copy in (1, 2)]
