@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.labels import rating_label, usable_rating
 from ..functions.text import clean_text, remove_stop_words, split_words, tokenize
+from ..session import dealt
 
 REVIEW_COLUMNS = ["review_id", "product_id", "user_id", "category", "rating", "title", "text",
                   "helpful_votes", "verified", "created_at", "ingested_at"]
@@ -82,7 +83,7 @@ def latest_versions(df: DataFrame, key: str = "review_id", version: str = "inges
     """
     others = [c for c in df.columns if c not in (key, version)]
     packed = F.struct(F.col(version).alias(version), *[F.col(c) for c in others])
-    latest = df.groupBy(key).agg(F.max(packed).alias("__latest"))
+    latest = dealt(df).groupBy(key).agg(F.max(packed).alias("__latest"))
     return latest.select(key, *[F.col("__latest")[c].alias(c) for c in [version] + others]) \
         .select(*df.columns)
 

@@ -5,9 +5,12 @@ from datetime import datetime
 import pytest
 from pyspark.ml.feature import HashingTF
 
+from sentiment_engine.operators import reviews as rv
 from sentiment_engine.plans import reviews
 from sentiment_engine.sources.tables import SCHEMAS
 
+from .compare import moved_before_grouping
+
 WHEN = datetime(2024, 1, 1)
 
 
@@ -43,3 +46,10 @@ def test_scoring_stop_words_and_counts(spark, folder):
     for word in ("lamp", "lamp", "bright"):
         expected[HashingTF(numFeatures=1000).indexOf(word)] += 1
     assert counts[1] == expected and counts[2] == [0.0] * 1000 and counts[3] is None
+
+
+def test_versions_in_one_large_file_are_not_sorted_where_they_are_read(spark):
+    df = spark.createDataFrame([(i % 20, i, f"text {i}") for i in range(60)], "review_id long, ingested_at long, text string").coalesce(1)
+    latest = rv.latest_versions(df)
+    assert moved_before_grouping(latest)
+    assert sorted(map(tuple, latest.collect())) == [(i, 40 + i, f"text {40 + i}") for i in range(20)]
